@@ -21,8 +21,11 @@ from tardy.operators import aggregates as A
 from tardy.operators.decode import (decode_incidents, decode_lines, quarantine_reasons,
                                     with_delay_minutes)
 from tardy.operators.ranking import top_companies, top_reasons
+from tardy.plans import exchange as X
 from tardy.plans import reports as R
+from tardy.plans import tables as T
 from tardy.session import ensure_utc, fresh_dir
+from tardy.sources import json_codec, topics
 from tardy.sources.feed import read_feed_table
 from tardy.sources.report_files import save_report, save_reports_by_name
 
@@ -252,3 +255,98 @@ def company_ranking_weekly_calendar(spark, data_dir):
 
 def company_ranking_weekly_sunday(spark, data_dir):
     return _report(spark, data_dir, "query3_weekly", "calendar", week_rule="sunday_forward")
+
+
+# ---------------------------------------------------------------- whole runs
+
+def all_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed profile: decode the feed once into a table, then all seven reports,
+    each report's lines in its own folder."""
+    stored = T.ingest_lines(feed_lines(spark, data_dir), fresh_dir(spark, "incidents"))
+    reports = R.all_reports(stored, "fixed")
+    return save_reports_by_name(reports, fresh_dir(spark, "reports-fixed"))
+
+
+def all_reports_batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar profile (UTC, ISO weeks), each line with its period key."""
+    stored = T.ingest_lines(feed_lines(spark, data_dir), fresh_dir(spark, "incidents"))
+    reports = R.all_reports(stored, "calendar", with_period_key=True)
+    return save_reports_by_name(reports, fresh_dir(spark, "reports-calendar"))
+
+
+def topic_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven fixed-profile reports from the unkeyed input topic."""
+    records = table(spark, data_dir, "topic_records")
+    lines = topics.topic_lines(records, topics.FIXED_INPUT_TOPIC)
+    rows = with_delay_minutes(decode_incidents(lines, keep=()))
+    return R.all_reports(rows, "fixed")
+
+
+def _report_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = T.ingest_lines(feed_lines(spark, data_dir), fresh_dir(spark, "incidents"))
+    fixed = R.all_reports(stored, "fixed")
+    calendar = R.all_reports(stored, "calendar", with_period_key=True)
+    return topics.report_records(fixed, calendar)
+
+
+def write_report_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report line of both profiles as a record of its output topic.
+
+    Without a broker the records are stored per topic under the work folder;
+    :func:`tardy.sources.topics.send` delivers the same frame to Kafka.
+    """
+    out = fresh_dir(spark, "report-topics")
+    _report_records(spark, data_dir).write.mode("overwrite").partitionBy("topic").parquet(out)
+    return spark.read.parquet(out).select("topic", "key", "value")
+
+
+def archive_report_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fixed-profile output topics, one destination per topic; the
+    calendar-profile topics are only printed."""
+    records = write_report_topics(spark, data_dir)
+    return X.archive_topics(records, fresh_dir(spark, "archive"))
+
+
+def publish_incident_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records for the two input topics, in file and line order."""
+    lines = parse_event_time_lines(spark, data_dir)
+    records = topics.incident_records(lines).orderBy("file_name", "line_no", "topic")
+    out = fresh_dir(spark, "input-topics")
+    records.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("topic", "key", "value", "timestamp")
+
+
+def parse_event_time_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = decode_lines(feed_lines(spark, data_dir), keep=("file_name", "line_no", "line"))
+    return rows.where(F.col("event_time").isNotNull()).select("file_name", "line_no", "line",
+                                                              "event_time")
+
+
+def read_incident_topic(spark: SparkSession, data_dir: str,
+                        topic: str = topics.CALENDAR_INPUT_TOPIC) -> DataFrame:
+    """The keyed input topic as timestamped text lines."""
+    return topics.topic_lines(table(spark, data_dir, "topic_records"), topic)
+
+
+def encode_incidents_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = incidents(spark, data_dir).where(F.col("delay_text").isNotNull())
+    return json_codec.encode_incidents(rows, keep=("file_name", "line_no"))
+
+
+def decode_incidents_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return json_codec.decode_incidents(table(spark, data_dir, "json_incidents"),
+                                       keep=("record_id",))
+
+
+def refresh_area_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.refresh_area_partials(table(spark, data_dir, "partials"),
+                                   incidents(spark, data_dir), fresh_dir(spark, "partials"))
+
+
+def upsert_area_delay_daily(spark: SparkSession, data_dir: str, files_per_load: int = 25) -> DataFrame:
+    """Apply the feed files as loads of ``files_per_load`` files in name order,
+    upserting each load's windows into the daily area report table."""
+    lines = feed_lines(spark, data_dir)
+    names = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
+    loads = [names[i:i + files_per_load] for i in range(0, len(names), files_per_load)]
+    return T.upsert_loads(lines, fresh_dir(spark, "upsert-area-daily"), loads)
