@@ -1,0 +1,197 @@
+"""Streaming reports: one final row per window, emitted when the window closes.
+
+The plan per report is two chained stateful aggregations in append mode:
+
+1. ``(window, key)`` partial state (sum and count, count, or score sum), fed by
+   every line with a valid time so that all of them advance the watermark;
+   lines without readable minutes are carried with null values and only the
+   groups with a readable line survive the stage.
+2. ``window`` assembly: the surviving keys of a window are collected into the
+   report value (area map, top-k lists, ranking) and rendered as a line.
+
+The watermark is the greatest event time seen in earlier micro-batches minus
+the allowed lateness (``0 seconds`` in the fixed profile, the report's grace in
+the calendar profile).  A line whose window ended at or before the watermark
+is dropped; a window is emitted once the watermark passes its end.
+
+Fixed-length windows (fixed days and weeks, UTC calendar days and weeks) use
+``window``; calendar months (and calendar days or weeks in other zones) use a
+session window whose gap runs from each event to the end of its period, so
+that all events of a period merge into one session ending on the boundary.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tardy.functions.formatting import shortest_decimal_col
+from tardy.functions.scoring import score_col, time_slot_col
+from tardy.functions.windows import Windowing
+from tardy.operators.decode import decode_lines, with_delay_minutes
+from tardy.operators.reports import AM_HEADER, PM_HEADER
+from tardy.plans.reports import LIST_SEPARATORS, REPORTS
+
+# Lateness accepted by the calendar profile, per report family and grain.
+CALENDAR_GRACE = {
+    ("area", "day"): "8 hours", ("area", "week"): "7 days", ("area", "month"): "20 days",
+    ("reason", "day"): "8 hours", ("reason", "week"): "5 days",
+    ("company", "day"): "8 hours", ("company", "week"): "5 days",
+}
+FIXED_GRACE = "0 seconds"
+
+
+def stream_incidents(lines: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Decoded incidents (valid time only) of a stream of feed lines."""
+    rows = decode_lines(lines, zone, keep=())
+    return with_delay_minutes(rows.where(F.col("event_time").isNotNull()))
+
+
+def report_grace(name: str, profile: str) -> str:
+    family, grain = REPORTS[name]
+    return CALENDAR_GRACE[(family, grain)] if profile == "calendar" else FIXED_GRACE
+
+
+def _fixed_length_window(windowing: Windowing, ts: Column) -> Column | None:
+    """``window(...)`` for windows of constant length, else None."""
+    kind = windowing.kind
+    if kind == "fixed_day":
+        return F.window(ts, "1 day", "1 day", "4 hours")
+    if kind == "fixed_week":
+        return F.window(ts, "7 days", "7 days", "4 hours")
+    if windowing.zone != "UTC":
+        return None
+    if kind == "calendar_day":
+        return F.window(ts, "1 day")
+    if kind == "calendar_week":
+        # 1970-01-05 is a Monday and 1970-01-04 a Sunday.
+        offset = "4 days" if windowing.week_rule == "iso" else "3 days"
+        return F.window(ts, "7 days", "7 days", offset)
+    return None
+
+
+class _Stages:
+    """Grouping columns of the two stages for one windowing."""
+
+    def __init__(self, windowing: Windowing):
+        self.windowing = windowing
+
+    def prepare(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+        ts = F.col("event_time")
+        fixed = _fixed_length_window(self.windowing, ts)
+        if fixed is not None:
+            self.session = False
+            return rows, [fixed.alias("window")]
+        self.session = True
+        period = self.windowing.window(ts)
+        rows = rows.withColumn("period_start", period["start"]).withColumn(
+            "period_gap", F.make_interval(
+                F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0),
+                ((F.unix_micros(period["end"]) - F.unix_micros(ts)) / F.lit(1_000_000))
+                .cast("decimal(18,6)")))
+        return rows, ["period_start", F.session_window(ts, F.col("period_gap")).alias("window")]
+
+    def second(self) -> list[Column]:
+        if not self.session:
+            return [F.col("window")]
+        return ["period_start",
+                F.window(F.window_time(F.col("window")), "1 second").alias("closing")]
+
+    def label(self) -> Column:
+        start = F.col("period_start") if self.session else F.col("window.start")
+        return self.windowing.label(start)
+
+
+def stream_area_report(incidents: DataFrame, windowing: Windowing, grace: str) -> DataFrame:
+    stages = _Stages(windowing)
+    rows, keys = stages.prepare(incidents.withWatermark("event_time", grace))
+    stats = (rows.groupBy(*keys, "area")
+             .agg(F.count("delay_minutes").alias("n"), F.sum("delay_minutes").alias("total"))
+             .where(F.col("n") > 0)
+             .withColumn("mean", F.col("total") / F.col("n")))
+    named = F.col("area") != ""
+    stats = stats.withColumn("mean_text", F.when(named, shortest_decimal_col("mean")))
+    per_window = stats.groupBy(*stages.second()).agg(
+        F.collect_list(F.when(named, F.struct("area", "mean", "mean_text"))).alias("e"),
+        F.first(stages.label()).alias("window_label"))
+    e = F.array_sort(F.col("e"))
+    means = F.map_from_entries(F.transform(e, lambda x: F.struct(x["area"], x["mean"])))
+    text = F.array_join(F.transform(e, lambda x: F.concat(F.lit(";"), x["area"], F.lit(";"),
+                                                           x["mean_text"])), "")
+    return per_window.select("window_label", means.alias("means"),
+                             F.concat(F.col("window_label"), text).alias("line"))
+
+
+def stream_reason_report(incidents: DataFrame, windowing: Windowing, grace: str, k: int = 3,
+                         list_sep: str = ", ") -> DataFrame:
+    stages = _Stages(windowing)
+    rows = incidents.withColumn("slot", time_slot_col("event_time", windowing.zone))
+    rows, keys = stages.prepare(rows.withWatermark("event_time", grace))
+    counts = rows.groupBy(*keys, "slot", "reason").agg(F.count(F.lit(1)).alias("n"))
+    per_window = counts.groupBy(*stages.second()).agg(
+        F.collect_list(F.struct((-F.col("n")).alias("neg_n"), "reason", "slot")).alias("e"),
+        F.first(stages.label()).alias("window_label"))
+
+    def top(slot: str) -> Column:
+        picked = F.filter(F.col("e"), lambda x: x["slot"] == slot)
+        ranked = F.array_sort(F.transform(picked, lambda x: F.struct(x["neg_n"], x["reason"])))
+        return F.transform(F.slice(ranked, 1, k), lambda x: x["reason"])
+
+    out = per_window.select("window_label", top("am").alias("am"), top("pm").alias("pm"))
+    line = F.concat("window_label", F.lit(f";{AM_HEADER};["), F.array_join("am", list_sep),
+                    F.lit(f"];{PM_HEADER};["), F.array_join("pm", list_sep), F.lit("]"))
+    return out.select("window_label", "am", "pm", line.alias("line"))
+
+
+def stream_company_report(incidents: DataFrame, windowing: Windowing, grace: str,
+                          k: int = 5) -> DataFrame:
+    stages = _Stages(windowing)
+    valid = F.col("delay_minutes").isNotNull()
+    rows = incidents.withColumn("score", F.when(valid, score_col("reason", "delay_minutes")))
+    rows, keys = stages.prepare(rows.withWatermark("event_time", grace))
+    scores = (rows.groupBy(*keys, "company")
+              .agg(F.sum("score").alias("score"), F.count("delay_minutes").alias("n"))
+              .where(F.col("n") > 0)
+              .withColumn("score_double", F.col("score").cast("double")))
+    scores = scores.withColumn("score_text", shortest_decimal_col("score_double"))
+    per_window = scores.groupBy(*stages.second()).agg(
+        F.collect_list(F.struct((-F.col("score")).alias("neg"), "company", "score_double",
+                                "score_text")).alias("e"),
+        F.first(stages.label()).alias("window_label"))
+    top = F.slice(F.array_sort(F.col("e")), 1, k)
+    ranking = F.transform(top, lambda x: F.struct(x["company"].alias("company"),
+                                                  x["score_double"].alias("score")))
+    text = F.array_join(F.transform(top, lambda x: F.concat(F.lit(";"), x["company"], F.lit(";"),
+                                                             x["score_text"])), "")
+    return per_window.select("window_label", ranking.alias("ranking"),
+                             F.concat(F.col("window_label"), text).alias("line"))
+
+
+def stream_report(incidents: DataFrame, name: str, profile: str = "fixed", zone: str = "UTC",
+                  week_rule: str = "iso", grace: str | None = None) -> DataFrame:
+    """One of the seven reports over a stream of incidents, final rows only."""
+    family, grain = REPORTS[name]
+    windowing = Windowing(grain, profile, zone, week_rule)
+    grace = report_grace(name, profile) if grace is None else grace
+    if family == "area":
+        return stream_area_report(incidents, windowing, grace)
+    if family == "reason":
+        return stream_reason_report(incidents, windowing, grace,
+                                    list_sep=LIST_SEPARATORS[profile])
+    return stream_company_report(incidents, windowing, grace)
+
+
+def stream_all_reports(incidents: DataFrame, profile: str = "fixed", zone: str = "UTC",
+                       week_rule: str = "iso") -> DataFrame:
+    """All seven reports from one stream as ``report, window_label, line``.
+
+    In the fixed profile every report has the same (zero) lateness, so one
+    query with one watermark serves all of them; each report still keeps and
+    closes its own windows.
+    """
+    parts = [stream_report(incidents, name, profile, zone, week_rule)
+             .select(F.lit(name).alias("report"), "window_label", "line") for name in REPORTS]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
