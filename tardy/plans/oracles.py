@@ -9,7 +9,9 @@ from __future__ import annotations
 from importlib import resources
 
 # query name -> SQL file name (named for what it computes)
-ORACLE_FILES: dict[str, str] = {}
+ORACLE_FILES: dict[str, str] = {
+    "merge_partials": "partial_totals.sql",
+}
 
 
 def load_sql(file_name: str) -> str:

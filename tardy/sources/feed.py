@@ -16,9 +16,23 @@ from pyspark.sql import functions as F
 FEED_GLOB = "*/*/*.csv"
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Decoding a line costs far more than reading it, and a table stored as a
+    few large row groups scans in a few tasks only.  A round-robin exchange of
+    the raw rows then lets every core decode; a scan that already has enough
+    splits (any table of real size) is returned as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     """Feed lines stored as a table (``file_name, line_no, line``)."""
-    return spark.read.parquet(path).select("file_name", "line_no", "line")
+    return spread_scan(spark.read.parquet(path).select("file_name", "line_no", "line"))
 
 
 def _lines_of_files(files: DataFrame, root: str) -> DataFrame:
