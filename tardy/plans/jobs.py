@@ -260,17 +260,18 @@ def company_ranking_weekly_sunday(spark, data_dir):
 # ---------------------------------------------------------------- whole runs
 
 def all_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixed profile: decode the feed once into a table, then all seven reports,
-    each report's lines in its own folder."""
-    stored = T.ingest_lines(feed_lines(spark, data_dir), fresh_dir(spark, "incidents"))
-    reports = R.all_reports(stored, "fixed")
+    """Fixed profile: decode the feed once into quarter-hour partials of all
+    report families, roll the seven reports up from them and store each
+    report's lines in its own folder."""
+    partials = T.store_bucket_partials(feed_lines(spark, data_dir), fresh_dir(spark, "partials"))
+    reports = R.all_reports_from_partials(partials, "fixed")
     return save_reports_by_name(reports, fresh_dir(spark, "reports-fixed"))
 
 
 def all_reports_batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar profile (UTC, ISO weeks), each line with its period key."""
-    stored = T.ingest_lines(feed_lines(spark, data_dir), fresh_dir(spark, "incidents"))
-    reports = R.all_reports(stored, "calendar", with_period_key=True)
+    partials = T.store_bucket_partials(feed_lines(spark, data_dir), fresh_dir(spark, "partials"))
+    reports = R.all_reports_from_partials(partials, "calendar", with_period_key=True)
     return save_reports_by_name(reports, fresh_dir(spark, "reports-calendar"))
 
 
@@ -278,14 +279,14 @@ def topic_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven fixed-profile reports from the unkeyed input topic."""
     records = table(spark, data_dir, "topic_records")
     lines = topics.topic_lines(records, topics.FIXED_INPUT_TOPIC)
-    rows = with_delay_minutes(decode_incidents(lines, keep=()))
-    return R.all_reports(rows, "fixed")
+    partials = T.store_bucket_partials(lines, fresh_dir(spark, "partials"))
+    return R.all_reports_from_partials(partials, "fixed")
 
 
 def _report_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = T.ingest_lines(feed_lines(spark, data_dir), fresh_dir(spark, "incidents"))
-    fixed = R.all_reports(stored, "fixed")
-    calendar = R.all_reports(stored, "calendar", with_period_key=True)
+    partials = T.store_bucket_partials(feed_lines(spark, data_dir), fresh_dir(spark, "partials"))
+    fixed = R.all_reports_from_partials(partials, "fixed")
+    calendar = R.all_reports_from_partials(partials, "calendar", with_period_key=True)
     return topics.report_records(fixed, calendar)
 
 

@@ -14,6 +14,8 @@ from tardy.functions.windows import Windowing, period_key_cols
 from tardy.operators.aggregates import area_delay_stats, company_scores, reason_counts
 from tardy.operators.reports import (format_area_report, format_company_report,
                                      format_reason_report)
+from tardy.operators.rollup import (area_stats_from_partials, company_scores_from_partials,
+                                    reason_counts_from_partials)
 
 # The seven reports: name -> (family, grain).
 REPORTS = {
@@ -89,3 +91,36 @@ def all_reports(incidents: DataFrame, profile: str = "fixed", zone: str = "UTC",
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def report_from_partials(partials: DataFrame, name: str, profile: str = "fixed",
+                         week_rule: str = "iso") -> DataFrame:
+    """One of the seven reports (UTC) rolled up from quarter-hour partials
+    (:func:`tardy.operators.rollup.bucket_partials`)."""
+    family, grain = REPORTS[name]
+    windowing = Windowing(grain, profile, "UTC", week_rule)
+    if family == "area":
+        return format_area_report(area_stats_from_partials(partials, windowing), windowing)
+    if family == "reason":
+        return format_reason_report(reason_counts_from_partials(partials, windowing), windowing,
+                                    3, LIST_SEPARATORS[profile])
+    return format_company_report(company_scores_from_partials(partials, windowing), windowing)
+
+
+def all_reports_from_partials(partials: DataFrame, profile: str = "fixed",
+                              week_rule: str = "iso",
+                              with_period_key: bool = False) -> DataFrame:
+    """As :func:`all_reports` (UTC), from quarter-hour partials: the seven
+    roll-ups read the small partial table, not the incidents."""
+    parts = []
+    for name, (_, grain) in REPORTS.items():
+        rep = report_from_partials(partials, name, profile, week_rule)
+        cols = [F.lit(name).alias("report"), "window_label", "line"]
+        if with_period_key:
+            keys = period_key_cols(F.col("window.start"), "UTC")
+            cols.append(keys[PERIOD_KEY_BY_GRAIN[grain]].alias("period_key"))
+        parts.append(rep.select(*cols))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

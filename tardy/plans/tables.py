@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tardy.functions.windows import Windowing
 from tardy.operators.aggregates import area_delay_stats
 from tardy.operators.decode import decode_incidents, with_delay_minutes
+from tardy.operators.rollup import bucket_partials
 from tardy.operators.reports import format_area_report
 from tardy.sources.feed import read_feed_files
 
@@ -31,6 +32,15 @@ def ingest_lines(lines: DataFrame, table_path: str, zone: str = "UTC") -> DataFr
     return lines.sparkSession.read.parquet(table_path)
 
 
+def store_bucket_partials(lines: DataFrame, table_path: str) -> DataFrame:
+    """Decode feed lines once (UTC) and store the quarter-hour partials of all
+    report families; return the stored table.  Writing it cuts the lineage, so
+    the seven roll-ups never reach back to the feed."""
+    rows = with_delay_minutes(decode_incidents(lines))
+    bucket_partials(rows).write.mode("overwrite").parquet(table_path)
+    return lines.sparkSession.read.parquet(table_path)
+
+
 def ingest_feed(spark: SparkSession, feed_root: str, table_path: str, zone: str = "UTC") -> DataFrame:
     """Read feed files as numbered text lines and store the decoded incidents."""
     return ingest_lines(read_feed_files(spark, feed_root), table_path, zone)

@@ -78,3 +78,19 @@ def test_all_reports_has_every_window_once(incidents):
     assert len(keys) == len(set(keys))
     monthly = {r.window_label: r.period_key for r in rows if r.report == "query1_monthly"}
     assert monthly == {"2015/12/01": "11/2015", "2016/01/01": "0/2016"}
+
+
+def test_reports_from_quarter_hour_partials_equal_direct_reports(spark, odd_dir):
+    import tempfile
+
+    from tardy.plans import jobs
+    from tardy.plans import tables as T
+
+    incidents = jobs.incidents(spark, odd_dir)
+    partials = T.store_bucket_partials(jobs.feed_lines(spark, odd_dir),
+                                       tempfile.mkdtemp(prefix="partials-"))
+    for profile, keyed in (("fixed", False), ("calendar", True)):
+        direct = R.all_reports(incidents, profile, with_period_key=keyed)
+        rolled = R.all_reports_from_partials(partials, profile, with_period_key=keyed)
+        assert direct.exceptAll(rolled).count() == 0
+        assert rolled.exceptAll(direct).count() == 0
