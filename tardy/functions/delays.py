@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ("gen", "feb", "mar", "apr", "mag", "giu",
                        "lug", "ago", "set", "ott", "nov", "dic")
 
-# White space that is deleted: space, tab, line feed, vertical tab, form feed,
-# carriage return.  Other white space (such as a no-break space) stays.
-_DELETED_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
+# Characters deleted first: white space (space, tab, line feed, vertical tab,
+# form feed, carriage return; other white space such as a no-break space
+# stays) and "+", "." and ",".  Then "--" is deleted, then "?", ":" and "!".
+_DELETED_FIRST = " \t\n\x0b\f\r+.,"
+_DELETED_LAST = "?:!"
 
 # Largest digit run accepted in a delay (a signed 64-bit integer).
 MAX_DIGIT_RUN = 9223372036854775807
@@ -29,12 +31,11 @@ def clean_delay_col(text: Column | str) -> Column:
     """Lower-case, strip noise characters and repair month abbreviations."""
     c = F.col(text) if isinstance(text, str) else text
     c = F.lower(c)
-    c = F.regexp_replace(c, _DELETED_SPACE, "")
-    c = F.regexp_replace(c, "[+.,]", "")
-    c = F.regexp_replace(c, "--", "")
-    c = F.regexp_replace(c, "[?:!]", "")
+    c = F.translate(c, _DELETED_FIRST, "")
+    c = F.replace(c, F.lit("--"), F.lit(""))
+    c = F.translate(c, _DELETED_LAST, "")
     for number, month in enumerate(MONTH_ABBREVIATIONS, start=1):
-        c = F.regexp_replace(c, month, str(number))
+        c = F.replace(c, F.lit(month), F.lit(str(number)))
     return c
 
 

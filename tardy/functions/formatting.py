@@ -2,36 +2,35 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)e([+-][0-9]+)$"
+
+def _make_shortest_decimal():
+    # Built inside a function so that the UDF ships by value: executors need
+    # numpy and pandas, not this package.
+    def shortest(x: pd.Series) -> pd.Series:
+        return x.map(lambda v: None if pd.isna(v)
+                     else np.format_float_positional(v, unique=True, trim="0"))
+
+    return F.pandas_udf(shortest, T.StringType())
+
+
+_shortest_decimal = _make_shortest_decimal()
 
 
 def shortest_decimal_col(x: Column | str) -> Column:
     """Shortest round-trip decimal spelling of a double, with at least one
     fractional digit and no exponent: 30.0, 15.833333333333334, 0.6.
 
-    The JVM's own double-to-string conversion is not always the shortest, so
-    the digits are taken from correctly rounded 15, 16 and 17 significant
-    digit renderings, keeping the first that reads back as the same double.
+    The JVM's double-to-string conversion (before Java 19) is not always the
+    shortest, and rebuilding the digits with Spark expressions costs tens of
+    microseconds per value.  numpy's unique (shortest) positional rendering is
+    exact, so this runs as an Arrow-batched pandas UDF.  It is applied only to
+    aggregated report values (one per window and key), never to input rows.
     """
     x = F.col(x) if isinstance(x, str) else x
-    candidates = [F.format_string(f"%.{p}e", x) for p in (14, 15, 16)]
-    chosen = candidates[-1]
-    for cand in reversed(candidates[:-1]):
-        chosen = F.when(cand.cast("double") == x, cand).otherwise(chosen)
-    sign = F.regexp_extract(chosen, _SCIENTIFIC, 1)
-    digits = F.concat(F.regexp_extract(chosen, _SCIENTIFIC, 2),
-                      F.regexp_extract(chosen, _SCIENTIFIC, 3))
-    digits = F.regexp_replace(digits, "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    exp = F.regexp_extract(chosen, _SCIENTIFIC, 4).cast("int")
-    n = F.length(digits)
-    whole = F.concat(digits, F.repeat(F.lit("0"), F.greatest(exp + 1 - n, F.lit(0))))
-    positive = F.when(n <= exp + 1, F.concat(whole, F.lit(".0"))).otherwise(
-        F.concat(F.substring(digits, F.lit(1), exp + 1), F.lit("."),
-                 F.substring(digits, exp + 2, n)))
-    negative = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    body = F.when(exp >= 0, positive).otherwise(negative)
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(F.concat(sign, body))
+    return _shortest_decimal(x.cast("double"))

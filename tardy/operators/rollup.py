@@ -1,6 +1,6 @@
-"""Quarter-hour partial aggregates shared by all seven reports.
+"""Four-hour partial aggregates shared by all seven reports.
 
-One pass over the incidents yields, per UTC quarter hour, the partial
+One pass over the incidents yields, per four-hour UTC bucket, the partial
 aggregates of the three report families:
 
 * ``area``:    per area, the number of readable delays and their sum,
@@ -10,10 +10,12 @@ aggregates of the three report families:
 
 Each incident becomes (at most) three rows, one per family, before a single
 ``groupBy``: Spark combines them map-side, shuffles them once and the result
-holds one row per quarter hour and key, however many incidents fall in it.
-Every report window (fixed days and weeks from 04:00 UTC, calendar days,
-weeks and months in UTC) starts and ends on a quarter hour, so each report is
-a roll-up of these buckets and the incidents are read once for all seven.
+holds one row per bucket and key, however many incidents fall in it.
+Buckets start at 00:00, 04:00, 08:00, ... UTC.  Every report window in UTC
+(fixed days and weeks from 04:00, calendar days, weeks and months from
+00:00) starts and ends on a bucket boundary, so each report is a roll-up of
+these buckets and the incidents are read once for all seven.  (Windows in
+other zones, such as New York days, are computed from the incidents.)
 """
 
 from __future__ import annotations
@@ -24,19 +26,19 @@ from pyspark.sql import functions as F
 from tardy.functions.scoring import score_col, time_slot_col
 from tardy.functions.windows import Windowing
 
-BUCKET_MICROS = 15 * 60 * 1_000_000
+BUCKET_MICROS = 4 * 3600 * 1_000_000
 
 PARTIAL_COLUMNS = ("family", "bucket", "k1", "k2", "n", "total_minutes", "score")
 
 
 def bucket_col(ts: str = "event_time") -> F.Column:
-    """Start of the UTC quarter hour holding ``ts``."""
+    """Start of the four-hour UTC bucket holding ``ts``."""
     micros = F.unix_micros(F.col(ts))
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(BUCKET_MICROS)))
 
 
 def bucket_partials(incidents: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Partial aggregates of all three families per quarter hour and key.
+    """Partial aggregates of all three families per bucket and key.
 
     ``k1`` is the area, the slot or the company; ``k2`` the reason (reason
     family only).  ``n`` counts readable delays (area, company) or incidents

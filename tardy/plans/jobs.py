@@ -260,7 +260,7 @@ def company_ranking_weekly_sunday(spark, data_dir):
 # ---------------------------------------------------------------- whole runs
 
 def all_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixed profile: decode the feed once into quarter-hour partials of all
+    """Fixed profile: decode the feed once into four-hour partials of all
     report families, roll the seven reports up from them and store each
     report's lines in its own folder."""
     partials = T.store_bucket_partials(feed_lines(spark, data_dir), fresh_dir(spark, "partials"))

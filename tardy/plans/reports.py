@@ -95,7 +95,7 @@ def all_reports(incidents: DataFrame, profile: str = "fixed", zone: str = "UTC",
 
 def report_from_partials(partials: DataFrame, name: str, profile: str = "fixed",
                          week_rule: str = "iso") -> DataFrame:
-    """One of the seven reports (UTC) rolled up from quarter-hour partials
+    """One of the seven reports (UTC) rolled up from four-hour partials
     (:func:`tardy.operators.rollup.bucket_partials`)."""
     family, grain = REPORTS[name]
     windowing = Windowing(grain, profile, "UTC", week_rule)
@@ -110,7 +110,7 @@ def report_from_partials(partials: DataFrame, name: str, profile: str = "fixed",
 def all_reports_from_partials(partials: DataFrame, profile: str = "fixed",
                               week_rule: str = "iso",
                               with_period_key: bool = False) -> DataFrame:
-    """As :func:`all_reports` (UTC), from quarter-hour partials: the seven
+    """As :func:`all_reports` (UTC), from four-hour partials: the seven
     roll-ups read the small partial table, not the incidents."""
     parts = []
     for name, (_, grain) in REPORTS.items():

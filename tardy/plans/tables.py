@@ -33,7 +33,7 @@ def ingest_lines(lines: DataFrame, table_path: str, zone: str = "UTC") -> DataFr
 
 
 def store_bucket_partials(lines: DataFrame, table_path: str) -> DataFrame:
-    """Decode feed lines once (UTC) and store the quarter-hour partials of all
+    """Decode feed lines once (UTC) and store the four-hour partials of all
     report families; return the stored table.  Writing it cuts the lineage, so
     the seven roll-ups never reach back to the feed."""
     rows = with_delay_minutes(decode_incidents(lines))

@@ -80,7 +80,7 @@ def test_all_reports_has_every_window_once(incidents):
     assert monthly == {"2015/12/01": "11/2015", "2016/01/01": "0/2016"}
 
 
-def test_reports_from_quarter_hour_partials_equal_direct_reports(spark, odd_dir):
+def test_reports_from_four_hour_partials_equal_direct_reports(spark, odd_dir):
     import tempfile
 
     from tardy.plans import jobs
