@@ -65,14 +65,18 @@ def merge_partials(*partials: DataFrame) -> DataFrame:
     A row stored twice (identical in every column) counts once.  Totals are
     summed exactly as decimals (they are multiples of 0.5 minutes or 0.1 score
     points) and made double afterwards; ``mean`` is total over n for
-    ``area_delay`` rows.  One shuffle on the keys serves both the de-duplication
-    and the sum.
+    ``area_delay`` rows.
+
+    The de-duplication shuffles on every column (copies of a row meet, and a
+    key with many distinct rows spreads over many tasks); the sum then
+    combines map-side, so a hot key sends one partial row per task rather
+    than all its rows to one task.
     """
     rows = partials[0]
     for other in partials[1:]:
         rows = rows.unionByName(other)
     keys = list(PARTIAL_KEYS)
-    rows = rows.repartition(*keys).dropDuplicates()
+    rows = rows.dropDuplicates()
     merged = rows.groupBy(*keys).agg(
         F.sum(F.col("total").cast("decimal(28,1)")).alias("total_exact"),
         F.sum("n").alias("n"),
