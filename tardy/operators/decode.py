@@ -39,14 +39,13 @@ def decode_lines(lines: DataFrame, zone: str = "UTC", line_col: str = "line",
     """Decode every line (valid time or not) into ``n_fields`` and the five
     incident values; ``event_time`` is null when field 7 is not a valid time.
 
-    The split runs once per line: the decoded struct is produced by a
-    generator, which the optimizer does not inline into later filters.
+    The split runs once per line, in its own projection; the decoded values
+    are then produced by a generator over that column, which the optimizer
+    neither merges back into the split nor inlines into later filters.
     """
     keep = tuple(c for c in lines.columns if c != line_col) if keep is None else keep
-    decoded = F.inline(F.array(_decoded(FL.split_fields_col(F.col(line_col)), zone)))
-    return lines.select(*keep, decoded)
-
-
+    split = lines.select(*keep, FL.split_fields_col(F.col(line_col)).alias("_fields"))
+    return split.select(*keep, F.inline(F.array(_decoded(F.col("_fields"), zone))))
 def parse_event_time(lines: DataFrame, zone: str = "UTC", line_col: str = "line") -> DataFrame:
     """Lines whose field 7 is a valid time, with ``event_time`` added."""
     decoded = decode_lines(lines, zone, line_col)
@@ -80,8 +79,9 @@ def quarantine_reasons(lines: DataFrame, zone: str = "UTC", line_col: str = "lin
     by the reason rankings).
     """
     keep = tuple(c for c in lines.columns if c != line_col)
-    decoded = lines.select(*keep, F.col(line_col).alias("line"),
-                           F.inline(F.array(_decoded(FL.split_fields_col(F.col(line_col)), zone))))
+    split = lines.select(*keep, F.col(line_col).alias("line"),
+                         FL.split_fields_col(F.col(line_col)).alias("_fields"))
+    decoded = split.select(*keep, "line", F.inline(F.array(_decoded(F.col("_fields"), zone))))
     minutes = normalize_delay_col(F.col("delay_text"))
     reason = (F.when(F.col("event_time").isNull(), F.lit("no_time"))
               .when(minutes.isNull(), F.lit("no_delay")))
