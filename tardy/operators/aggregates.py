@@ -15,12 +15,32 @@ from tardy.functions.scoring import score_col, time_slot_col
 from tardy.functions.windows import Windowing
 
 
+def area_delays(incidents: DataFrame) -> DataFrame:
+    """Input of the area report: event time, area and minutes of incidents
+    whose delay is readable."""
+    return (incidents.where(F.col("delay_minutes").isNotNull())
+            .select("event_time", "area", "delay_minutes"))
+
+
+def reason_events(incidents: DataFrame) -> DataFrame:
+    """Input of the reason ranking: event time and reason of every incident,
+    readable delay or not."""
+    return incidents.select("event_time", "reason")
+
+
+def company_incidents(incidents: DataFrame) -> DataFrame:
+    """Input of the company ranking: incidents with a readable delay, with the
+    reason that weighs their score; an empty company is kept."""
+    return (incidents.where(F.col("delay_minutes").isNotNull())
+            .select("event_time", "delay_minutes", "reason", "company"))
+
+
 def area_delay_stats(incidents: DataFrame, windowing: Windowing) -> DataFrame:
     """Per window and area (empty area included): n, total and mean minutes.
 
     Uses incidents with readable minutes; repeated lines count each time.
     """
-    rows = incidents.where(F.col("delay_minutes").isNotNull())
+    rows = area_delays(incidents)
     return (rows.groupBy(windowing.window("event_time").alias("window"), "area")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum("delay_minutes").alias("total_minutes"))
@@ -35,7 +55,7 @@ def with_time_slot(incidents: DataFrame, zone: str = "UTC") -> DataFrame:
 def reason_counts(incidents: DataFrame, windowing: Windowing) -> DataFrame:
     """Incidents per window, slot and reason; rows without a slot are kept
     (null slot) so that a window with no slotted incident still exists."""
-    rows = with_time_slot(incidents, windowing.zone)
+    rows = with_time_slot(reason_events(incidents), windowing.zone)
     return (rows.groupBy(windowing.window("event_time").alias("window"), "slot", "reason")
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -51,7 +71,7 @@ def with_score(incidents: DataFrame, weights: dict[str, str] | None = None,
 def company_scores(incidents: DataFrame, windowing: Windowing,
                    weights: dict[str, str] | None = None, threshold: float = 30) -> DataFrame:
     """Summed score per window and company, exact as a decimal (``score``)."""
-    rows = with_score(incidents, weights, threshold)
+    rows = with_score(company_incidents(incidents), weights, threshold)
     return (rows.groupBy(windowing.window("event_time").alias("window"), "company")
             .agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("n")))
 
