@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -230,9 +231,15 @@ def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], roo
         incidents = incidents_of_step(batch, zone).persist()
         m_prev = _parse_marker(_read_marker(spark, _progress_path(root, batch_id - 1)))
         steps, m_new = _steps_of_batch(spark, incidents, m_prev)
-        for key, report in reports.items():
+        # Reports are independent (own state, own output): their jobs are
+        # submitted from a thread each and run side by side on the cluster.
+        def apply(item):
+            key, report = item
             report.step(incidents, steps, m_new, batch_id, os.path.join(root, key, "state"),
                         os.path.join(root, key, "out"))
+
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            list(pool.map(apply, reports.items()))
         _write_marker(spark, _progress_path(root, batch_id), "" if m_new is None else str(m_new))
         incidents.unpersist()
         written.add(batch_id)
