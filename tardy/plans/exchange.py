@@ -23,7 +23,10 @@ def archive_topics(records: DataFrame, folder: str, print_calendar: bool = True,
                            *(["offset"] if "offset" in records.columns else []))
     fixed = lines.where(F.col("destination").startswith(FIXED_OUTPUT_PREFIX + "-"))
     if "offset" in records.columns:
-        fixed = fixed.repartition("destination").sortWithinPartitions("destination", "offset")
+        # Range partitions keep each topic in offset order across part files
+        # and split a large topic over many tasks.
+        fixed = (fixed.repartitionByRange("destination", "offset")
+                 .sortWithinPartitions("destination", "offset"))
     fixed.select("destination", "line").write.mode("overwrite").partitionBy(
         "destination").text(folder)
     if print_calendar:
