@@ -11,6 +11,7 @@ from importlib import resources
 # query name -> SQL file name (named for what it computes)
 ORACLE_FILES: dict[str, str] = {
     "merge_partials": "partial_totals.sql",
+    "decode_incidents_json": "incidents_from_json.sql",
 }
 
 

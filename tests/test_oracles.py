@@ -9,7 +9,8 @@ import pytest
 from tardy.plans import jobs
 from tardy.plans.oracles import ORACLE_FILES, load_sql
 
-JOBS = {"merge_partials": jobs.merge_partials}
+JOBS = {"merge_partials": jobs.merge_partials,
+        "decode_incidents_json": jobs.decode_incidents_json}
 
 
 def _duckdb_rows(data_dir, sql):
@@ -36,7 +37,7 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_FILES))
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     cols, expected = _duckdb_rows(data_dir, load_sql(ORACLE_FILES[name]))
