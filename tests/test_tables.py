@@ -2,6 +2,7 @@
 payloads and topic keys.  Feed lines and payloads here are made up."""
 
 import datetime
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -69,3 +70,26 @@ def test_topic_keys_round_trip(spark):
     assert all(r.v == r.w for r in back.collect())
     short = spark.createDataFrame([(bytearray(b"\x01\x02"),), (None,)], "k binary")
     assert [r.w for r in short.select(topics.key_to_long(F.col("k")).alias("w")).collect()] == [None, None]
+
+
+def test_archive_keeps_each_fixed_topic_in_offset_order(spark):
+    from tardy.plans.exchange import archive_folder, archive_topics
+
+    # Made-up report records, offsets out of order, with one calendar topic.
+    rows = [(f"{topics.FIXED_OUTPUT_PREFIX}-query1_daily", o, bytearray(f"d{o:03d}", "utf-8"))
+            for o in (5, 1, 3, 2, 4)]
+    rows += [(f"{topics.FIXED_OUTPUT_PREFIX}-query2_weekly", o, bytearray(f"w{o:03d}", "utf-8"))
+             for o in (2, 0, 1)]
+    rows += [(f"{topics.CALENDAR_OUTPUT_PREFIX}-query1_daily", 0, bytearray(b"c"))]
+    records = spark.createDataFrame(rows, "topic string, offset bigint, value binary")
+    folder = tempfile.mkdtemp(prefix="archive-")
+    out = archive_topics(records, folder, print_calendar=False)
+    assert out.count() == 8
+    daily = archive_folder(folder, f"{topics.FIXED_OUTPUT_PREFIX}-query1_daily")
+    import glob
+
+    lines = []
+    for part in sorted(glob.glob(os.path.join(daily, "part-*"))):
+        with open(part, encoding="utf-8") as fh:
+            lines += fh.read().splitlines()
+    assert lines == ["d001", "d002", "d003", "d004", "d005"]
