@@ -27,7 +27,7 @@ from tardy.plans import tables as T
 from tardy.session import ensure_utc, fresh_dir
 from tardy.sources import json_codec, topics
 from tardy.sources.feed import read_feed_table
-from tardy.sources.report_files import save_report, save_reports_by_name
+from tardy.sources.report_files import save_report, save_report_lines, save_reports_by_name
 
 AREA_COLUMNS = ("window_label", "means", "line")
 REASON_COLUMNS = ("window_label", "am", "pm", "line")
@@ -265,7 +265,7 @@ def all_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     report's lines in its own folder."""
     partials = T.store_bucket_partials(feed_lines(spark, data_dir), fresh_dir(spark, "partials"))
     reports = R.all_reports_from_partials(partials, "fixed")
-    return save_reports_by_name(reports, fresh_dir(spark, "reports-fixed"))
+    return save_report_lines(reports, fresh_dir(spark, "reports-fixed"))
 
 
 def all_reports_batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

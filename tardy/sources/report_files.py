@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def save_report(report: DataFrame, folder: str, mode: str = "overwrite") -> DataFrame:
@@ -33,3 +34,15 @@ def save_reports_by_name(reports: DataFrame, folder: str, mode: str = "overwrite
     stored.select("report", "line").write.mode(mode).partitionBy("report").text(
         os.path.join(folder, "lines"))
     return stored.select("report", *[c for c in reports.columns if c != "report"])
+
+
+def save_report_lines(reports: DataFrame, folder: str, mode: str = "overwrite") -> DataFrame:
+    """Write only the text lines of a ``report, window_label, line`` table, one
+    folder per report (``report=<name>``), and return ``report, window_label,
+    line`` read back from them.  A line starts with its window label, so the
+    label needs no second copy."""
+    spark = reports.sparkSession
+    reports.select("report", "line").write.mode(mode).partitionBy("report").text(folder)
+    stored = spark.read.text(folder)
+    return stored.select("report", F.substring_index("value", ";", 1).alias("window_label"),
+                         F.col("value").alias("line"))
