@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tardy.llm.packing import pack
 from tardy.llm.shards import assign_shards
+from tardy.llm.simhash import near_duplicates
 from tardy.llm.urls import judge_urls
+from tardy.llm.vectors import link_vectors
 
 TOKENIZER = "word_bpe_49k.json"
 SHARDS = 24
@@ -52,3 +54,14 @@ def filter_pages(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = table(spark, folder, "pages").select("page_id", "url")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate vectors of equal label, with the group that each belongs to."""
+    return link_vectors(table(spark, folder, "embeddings")).select(
+        "vec_id", "n_links", "component_id", "kept")
+
+
+def link_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return near_duplicates(table(spark, folder, "documents"))
