@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardy.llm.language import identify, learn
 from tardy.llm.packing import pack
+from tardy.llm.phrases import build_index, find_items
+from tardy.llm.scoring import score_texts
 from tardy.llm.shards import assign_shards
 from tardy.llm.simhash import near_duplicates
 from tardy.llm.urls import judge_urls
 from tardy.llm.vectors import link_vectors
+from tardy.llm.warc import read_records, write_archives
 
 TOKENIZER = "word_bpe_49k.json"
 SHARDS = 24
@@ -27,6 +31,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def id_remainder(divisor: int) -> Column:
+    """Remainder of the checksum of a document's id, which sets texts apart for tests."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
 def packed_documents(docs: DataFrame) -> DataFrame:
     """Pieces of all documents in sequences of 2048 tokens, with a checksum of their ids."""
     pieces = pack(docs, tokenizer_file())
@@ -65,3 +74,38 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a fifth of them is held out."""
+    learn_from = id_remainder(5) != 1
+    return score_texts(table(spark, folder, "documents"), learn_from).withColumn(
+        "held_out", ~F.col("learned")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back, equal payloads stored once."""
+    return read_records(write_archives(table(spark, folder, "pages"))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Words of each document inside passages of ten words of ``benchmark``."""
+    return find_items(build_index(docs), benchmark).withColumnRenamed("id", "doc_id")
+
+
+def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    found = benchmark_hits(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labels."""
+    docs = table(spark, folder, "documents")
+    model = learn(docs.where(id_remainder(4) != 2))
+    return identify(docs.select("doc_id", "text", (id_remainder(4) == 2).alias("held_out")), model).select(
+        "doc_id", "held_out", "lang_pred", "score")
