@@ -53,7 +53,9 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, dtype: str =
                     [pa.array([name]), pa.array([at // width]), pa.array([(at + size) // width]),
                      pa.ListArray.from_arrays([0, len(ends)], pa.array(ends, pa.int64()))], names=list("abcd"))
 
-    found = stored(blocks.repartition("file", "at").mapInArrow(
+    # A fixed number of tasks: Spark would join blocks by the size of their names.
+    tasks = max(1, blocks.count())
+    found = stored(blocks.repartition(tasks, "file", "at").mapInArrow(
         search, "file string, at long, until long, ends array<long>"), "separators")
     earlier = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     last = Window.partitionBy("file")
