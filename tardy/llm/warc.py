@@ -8,6 +8,7 @@ from base64 import b32encode
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from hashlib import sha1
+from math import ceil
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -22,7 +23,7 @@ INDEX = "page_id long, url string, digest string, record_type string, file strin
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
            "payload_digest string, payload binary")
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-FILE_BYTES, READ_BYTES, GAP_BYTES, RANGE_BYTES = 1 << 30, 8 << 20, 64 << 10, 64 << 20
+FILE_BYTES, READ_BYTES, GAP_BYTES, RANGE_BYTES = 1 << 30, 8 << 20, 64 << 10, 16 << 20
 
 
 def digest(payload: bytes) -> str:
@@ -130,8 +131,10 @@ def read_records(index: DataFrame) -> DataFrame:
                              [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()])
                 start = end
 
+    # A fixed number of tasks: Spark would join them by the size of the index.
+    tasks = ceil((index.agg(F.sum("length")).first()[0] or 1) / RANGE_BYTES)
     part = F.floor(F.col("offset") / RANGE_BYTES)
-    return index.select("file", "offset", "length").repartition("file", part).sortWithinPartitions(
+    return index.select("file", "offset", "length").repartition(2 * tasks, "file", part).sortWithinPartitions(
         "file", "offset").mapInArrow(read, RECORDS)
 
 
