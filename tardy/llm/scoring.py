@@ -52,7 +52,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     asked = blocks.drop("ids").mapInArrow(lambda batches: _ask(batches, order, bits),
                                          "block long, part int, tune boolean, grams binary, counts binary")
     totals = stored(asked.groupBy("part").applyInPandas(
-        _add_up, "block long, part int, totals binary, tuned binary, words long, tokens long, tune_tokens long"),
+        _add_up, "block long, part int, tune boolean, totals binary, tuned binary, words long, tokens long, tune_tokens long"),
         "gram-totals")
     words, tokens, tune_tokens = (x or 0 for x in totals.agg(
         F.sum("words"), F.sum("tokens"), F.sum("tune_tokens")).first())
@@ -60,11 +60,11 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     weights: dict[int, np.ndarray] = {}
     for n in range(2, order + 1):
         model = Model(order, words, tokens - tune_tokens, dict(weights), without_tuning=True)
-        seen = _with_totals(blocks.where("tune"), totals, lambda block, found: model.ratios(block, found, n),
+        seen = _with_totals(blocks.where("tune"), totals.where("tune"), lambda block, found: model.ratios(block, found, n),
                             "bucket int, ratio int, n long").groupBy("bucket", "ratio").agg(F.sum("n")).collect()
         weights[n] = learn_weights(np.array(seen, dtype="float64").reshape(-1, 3))
     model = Model(order, words, tokens, weights)
-    return _with_totals(blocks, totals, lambda block, found: model.scores(block, found, id_col),
+    return _with_totals(blocks, totals.drop("tuned"), lambda block, found: model.scores(block, found, id_col),
                         f"`{id_col}` {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, "
                         "base_score double, score double")
 
@@ -77,7 +77,7 @@ def _blocks_of(id_type: pa.DataType):
         codes, words = pd.factorize(tokens)
         hashes = np.fromiter(map(xxh64_intdigest, words), "uint64", len(words))
         row = [number, tune, ids, learn, np.cumsum([0, *map(len, texts)][:-1], dtype="int32").tobytes(),
-               hashes.tobytes(), codes.astype("int32").tobytes()]
+               hashes.tobytes(), packed(codes.astype("int32"))]
         types = [pa.int64(), pa.bool_(), pa.list_(id_type), pa.list_(pa.bool_()), *[pa.binary()] * 3]
         return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names=list("abcdefg"))
 
@@ -98,13 +98,23 @@ def _blocks_of(id_type: pa.DataType):
     return blocks
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Integers byte by byte, the lowest of all first, so that small ones compress well."""
+    return np.ascontiguousarray(values).view("u1").reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, dtype: str) -> np.ndarray:
+    planes = np.frombuffer(data, "u1").reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 class Grams:
     """The distinct n-grams of a block, and which of them ends at each token."""
 
     def __init__(self, starts: bytes, words: bytes, codes: bytes, order: int):
         self.starts = np.frombuffer(starts, "int32")
         # Words have odd keys, longer n-grams and the begin of a text even ones.
-        word = (np.frombuffer(words, "uint64") | np.uint64(1))[np.frombuffer(codes, "int32")]
+        word = (np.frombuffer(words, "uint64") | np.uint64(1))[unpacked(codes, "int32")]
         keys, self.size = [word], len(word)
         for _ in range(order - 1):
             context = np.roll(keys[-1], 1)
@@ -140,7 +150,8 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, bits: int) -> Iterator[p
             counts[grams.begin] = sum(learn)
             part = (grams.keys >> np.uint64(64 - bits)).astype("int32")
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-            rows = [(block, int(part[a]), tune, grams.keys[a:b].tobytes(), counts[a:b].astype("int32").tobytes())
+            rows = [(block, int(part[a]), tune, packed(np.diff(grams.keys[a:b], prepend=np.uint64(0))),
+                     packed(counts[a:b].astype("int32")))
                     for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                 pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()))], names=list("abcde"))
@@ -148,15 +159,15 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, bits: int) -> Iterator[p
 
 def _add_up(group: pd.DataFrame) -> pd.DataFrame:
     """Answer each block with the totals of the n-grams that it asked for."""
-    grams = [np.frombuffer(x, "uint64") for x in group["grams"]]
-    counts = np.concatenate([np.frombuffer(x, "int32") for x in group["counts"]])
+    grams = [np.cumsum(unpacked(x, "uint64"), dtype="uint64") for x in group["grams"]]
+    counts = np.concatenate([unpacked(x, "int32") for x in group["counts"]])
     tune = np.repeat(group["tune"].to_numpy(bool), [len(x) for x in grams])
     keys, place = np.unique(np.concatenate(grams), return_inverse=True)
     total, tuned = np.bincount(place, counts), np.bincount(place, counts * tune)
     cuts = np.cumsum([len(x) for x in grams])[:-1]
-    answer = lambda x: [part.astype("int64").tobytes() for part in np.split(x[place], cuts)]  # noqa
+    answer = lambda x: [packed(part.astype("int64")) for part in np.split(x[place], cuts)]  # noqa
     word, rest = (keys & np.uint64(1)).astype(bool), [0] * (len(group) - 1)
-    return pd.DataFrame({"block": group["block"], "part": group["part"], "totals": answer(total), "tuned": answer(tuned),
+    return pd.DataFrame({"block": group["block"], "part": group["part"], "tune": group["tune"], "totals": answer(total), "tuned": answer(tuned),
                          "words": [int((total[word] > 0).sum()), *rest], "tokens": [int(total[word].sum()), *rest],
                          "tune_tokens": [int(tuned[word].sum()), *rest]})
 
@@ -167,10 +178,11 @@ def _with_totals(blocks: DataFrame, totals: DataFrame, use, schema: str) -> Data
         if not len(block):
             return pd.DataFrame()
         answers = answers.sort_values("part")
-        return use(block.iloc[0], [np.frombuffer(b"".join(answers[c]), "int64") for c in ("totals", "tuned")])
+        return use(block.iloc[0], {c: np.concatenate([unpacked(x, "int64") for x in answers[c]])
+                                   for c in ("totals", "tuned") if c in answers})
 
-    return blocks.groupBy("block").cogroup(totals.select("block", "part", "totals", "tuned").groupBy("block")
-                                           ).applyInPandas(join, schema)
+    answers = totals.drop("tune", "words", "tokens", "tune_tokens").groupBy("block")
+    return blocks.groupBy("block").cogroup(answers).applyInPandas(join, schema)
 
 
 def learn_weights(seen: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -205,10 +217,10 @@ class Model:
         self.order, self.words, self.tokens = order, words, tokens
         self.weights, self.without_tuning = weights, without_tuning
 
-    def _estimates(self, block: pd.Series, found: list[np.ndarray]) -> tuple:
+    def _estimates(self, block: pd.Series, found: dict[str, np.ndarray]) -> tuple:
         """The block's n-grams, their counts, the smoothed word frequency and the mixed estimate."""
         grams = Grams(block.starts, block.words, block.codes, self.order)
-        counts = found[0] - found[1] if self.without_tuning else found[0]
+        counts = found["totals"] - found["tuned"] if self.without_tuning else found["totals"]
         base = (counts[grams.ends[0]] + 0.5) / (self.tokens + 0.5 * (self.words + 1))
         mixed = base
         for n, weights in sorted(self.weights.items()):
@@ -223,7 +235,7 @@ class Model:
         return (counts[grams.ends[n - 1]] / np.maximum(context, 1),
                 np.where(context > 0, np.log2(np.maximum(context, 1)).astype("int64"), -1))
 
-    def ratios(self, block: pd.Series, found: list[np.ndarray], n: int) -> pd.DataFrame:
+    def ratios(self, block: pd.Series, found: dict[str, np.ndarray], n: int) -> pd.DataFrame:
         """How order ``n`` compares with what is mixed so far, counted per bucket."""
         grams, counts, _, mixed = self._estimates(block, found)
         likely, bucket = self._likelihood(grams, counts, n)
@@ -232,7 +244,7 @@ class Model:
         seen = pd.DataFrame({"bucket": bucket, "ratio": ratio.astype("int64")})[bucket >= 0]
         return seen.groupby(["bucket", "ratio"]).size().reset_index(name="n")
 
-    def scores(self, block: pd.Series, found: list[np.ndarray], id_col: str) -> pd.DataFrame:
+    def scores(self, block: pd.Series, found: dict[str, np.ndarray], id_col: str) -> pd.DataFrame:
         grams, counts, base, mixed = self._estimates(block, found)
         return pd.DataFrame({
             id_col: pd.Series(list(block.ids), dtype=object), "learned": block.learn,
