@@ -87,3 +87,22 @@ def quarantine_reasons(lines: DataFrame, zone: str = "UTC", line_col: str = "lin
               .when(minutes.isNull(), F.lit("no_delay")))
     out = decoded.select(*keep, reason.alias("reason"), "line")
     return out.where(F.col("reason").isNotNull())
+
+
+def latest_revisions(lines: DataFrame, zone: str = "UTC") -> DataFrame:
+    """One incident per id (field 1), from the line with the greatest last-updated
+    time (field 18; a missing or invalid one is earliest).  Ties go to the greatest
+    file name, then line number.  Lines with an empty id stay one row each; lines
+    without a valid event time are left out."""
+    fields = FL.split_fields_col(F.col("line"))
+    split = lines.select("file_name", "line_no", fields.alias("_fields"))
+    rows = split.select("file_name", "line_no", F.get("_fields", F.lit(1)).alias("incident_id"),
+                        parse_event_time_col(F.get("_fields", F.lit(18)), zone).alias("updated"),
+                        F.inline(F.array(_decoded(F.col("_fields"), zone)))).where("event_time is not null")
+    names = ["file_name", "line_no", "event_time", "reason", "area", "company", "delay_text"]
+    own = F.when(F.col("incident_id") == "", F.struct("file_name", "line_no"))
+    # Maxima are combined before the shuffle, so an id that repeats often is no burden.
+    newest = F.max_by(F.struct(*names), F.struct(
+        F.coalesce("updated", F.lit("0001-01-01").cast("timestamp")), "file_name", "line_no"))
+    latest = rows.groupBy("incident_id", own.alias("own")).agg(newest.alias("kept"))
+    return with_delay_minutes(latest.select("incident_id", "kept.*"))

@@ -18,7 +18,7 @@ from tardy.functions import windows as W
 from tardy.functions.delays import clean_delay_col
 from tardy.functions import fields as FL
 from tardy.operators import aggregates as A
-from tardy.operators.decode import (decode_incidents, decode_lines, quarantine_reasons,
+from tardy.operators.decode import (decode_incidents, decode_lines, latest_revisions, quarantine_reasons,
                                     with_delay_minutes)
 from tardy.operators.ranking import top_companies, top_reasons
 from tardy.plans import exchange as X
@@ -26,7 +26,7 @@ from tardy.plans import reports as R
 from tardy.plans import tables as T
 from tardy.session import ensure_utc, fresh_dir
 from tardy.sources import json_codec, topics
-from tardy.sources.feed import read_feed_table
+from tardy.sources.feed import read_feed_files, read_feed_table
 from tardy.sources.report_files import save_report, save_report_lines, save_reports_by_name
 
 AREA_COLUMNS = ("window_label", "means", "line")
@@ -41,7 +41,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_feed_table(spark, os.path.join(data_dir, "incident_lines.parquet"))
+    tasks = spark.conf.get("spark.tardy.feedTasks", None)
+    return read_feed_table(spark, os.path.join(data_dir, "incident_lines.parquet"), int(tasks) if tasks else None)
 
 
 def incidents(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
@@ -140,6 +141,17 @@ def quarantine_incident_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of set-aside lines per feed file and reason."""
+    rows = quarantine_reasons(feed_lines(spark, data_dir))
+    return rows.groupBy("file_name", "reason").agg(F.count("*").alias("n"))
+
+
+def latest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per incident id, from the line that was updated last."""
+    return latest_revisions(feed_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- aggregates
 
 def area_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,6 +287,15 @@ def all_reports_batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_reports_by_name(reports, fresh_dir(spark, "reports-calendar"))
 
 
+def all_reports_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """The seven fixed-profile reports of a folder of feed files, at any depth,
+    or of a single file."""
+    ensure_utc(spark)
+    partials = T.store_bucket_partials(read_feed_files(spark, path), fresh_dir(spark, "partials"))
+    reports = R.all_reports_from_partials(partials, "fixed")
+    return save_report_lines(reports, fresh_dir(spark, "reports-fixed"))
+
+
 def topic_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven fixed-profile reports from the unkeyed input topic."""
     records = table(spark, data_dir, "topic_records")

@@ -107,7 +107,7 @@ def upsert_area_load(lines: DataFrame, root: str, load_id: int, zone: str = "UTC
     partials_path = os.path.join(root, "partials")
     (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_key", "load_id").parquet(partials_path))
-    stored = spark.read.parquet(partials_path)
+    stored = spark.read.schema(partial.schema).parquet(partials_path)
     touched = stored.where(F.col("load_id") == load_id).select("window_key").distinct()
     current = stored.join(touched, "window_key", "left_semi")
     stats = (current.groupBy("window_key", "window_start", "window_end", "area")
@@ -124,7 +124,8 @@ def upsert_area_load(lines: DataFrame, root: str, load_id: int, zone: str = "UTC
 
 def read_upserted_report(spark: SparkSession, root: str) -> DataFrame:
     """The current daily area report table (one row per window label)."""
-    return spark.read.parquet(os.path.join(root, "report")).select("window_label", "means", "line")
+    columns = "window_label string, means map<string,double>, line string"
+    return spark.read.schema(columns).parquet(os.path.join(root, "report"))
 
 
 def upsert_loads(lines: DataFrame, root: str, loads: list[list[str]], zone: str = "UTC") -> DataFrame:

@@ -1,8 +1,8 @@
 """Incident feed sources: the feed-line table and raw feed files.
 
-A feed file is a text file of ``;``-separated lines; the first line is a
-header.  Rows are ``file_name, line_no, line`` with ``file_name`` relative to
-the feed root and ``line_no`` counted from 1.
+A feed file is a text file of ``;``-separated lines; header lines may stand
+anywhere.  Only a line feed ends a line.  ``file_name`` is relative to the feed
+root.
 """
 
 from __future__ import annotations
@@ -10,63 +10,71 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-FEED_GLOB = "*/*/*.csv"
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+def read_feed_table(spark: SparkSession, path: str, tasks: int | None = None) -> DataFrame:
+    """Feed lines stored as a table (``file_name, line_no, line``).
 
-    Decoding a line costs far more than reading it, and a table stored as a
-    few large row groups scans in a few tasks only.  A round-robin exchange of
-    the raw rows then lets every core decode; a scan that already has enough
-    splits (any table of real size) is returned as it is, with no shuffle.
+    ``tasks`` deals the raw lines over so many tasks, which pays for a table of
+    few large row groups; without it they are read as they are split.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    lines = spark.read.parquet(path).select("file_name", "line_no", "line")
+    return lines.repartition(tasks) if tasks else lines
 
 
-def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
-    """Feed lines stored as a table (``file_name, line_no, line``)."""
-    return spread_scan(spark.read.parquet(path).select("file_name", "line_no", "line"))
+def _file_name(root: str) -> Column:
+    """Name of the file being read, without the root and as it is on disk."""
+    path = re.sub(SCHEME, "", root)
+    base = (path if root != path or path.startswith("/") else os.path.abspath(path)).rstrip("/") + "/"
+    # Decoding turns a plus sign into a space, so it is encoded first.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    found = F.regexp_replace(decoded, SCHEME, "")
+    return F.when(F.startswith(found, F.lit(base)), F.substring(found, len(base) + 1, 1 << 30)).otherwise(
+        F.substring_index(found, "/", -1))
 
 
-def _lines_of_files(files: DataFrame, root: str) -> DataFrame:
-    """Split whole-file rows into numbered physical lines.
+def _source(reader, root: str, glob: str | None):
+    """All files under ``root`` at any depth, or those that ``glob`` matches."""
+    reader = reader.format("text").option("lineSep", "\n")
+    if glob is None:
+        return reader.option("recursiveFileLookup", True).load(root)
+    return reader.load(root.rstrip("/") + "/" + glob)
 
-    Only ``\\n`` ends a line, so a carriage return stays in its line; the empty
-    piece after a final line break is not a line.
+
+def read_feed_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Lines of the feed files under ``root``, or of the one file that it names.
+
+    Large files are read by many tasks: each numbers the lines of its own part of
+    a file, and the line counts of the parts before it are added.  A root without
+    any line is an error.
     """
-    root_path = os.path.abspath(root).lstrip("/")
-    prefix = "^[A-Za-z]+:/*" + re.escape(root_path) + "/"
-    pieces = files.select(
-        F.regexp_replace(F.col("_metadata.file_path"), prefix, "").alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("n_pieces"))
-    last_empty = (F.col("pos") == F.col("n_pieces") - 1) & (F.col("line") == "")
-    return pieces.where(~last_empty).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
-def read_feed_files(spark: SparkSession, root: str, glob: str = FEED_GLOB) -> DataFrame:
-    """Feed files under ``root`` as numbered lines (batch).
-
-    Each file is read whole so that line numbers are exact; feed files are
-    bounded in size (one file per filing batch), so a file fits in one task.
+    parts = _source(spark.read, root, glob).select(
+        _file_name(root).alias("file_name"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    if parts.isEmpty():
+        raise FileNotFoundError(f"no feed lines under {root}")
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = parts.groupBy("file_name", "part").agg(F.min("row").alias("first"), F.count("*").alias("n")).select(
+        "file_name", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return parts.join(counts, ["file_name", "part"]).select(
+        "file_name", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line")
+
+
+def stream_feed_files(spark: SparkSession, root: str, glob: str | None = None,
+                      files_per_trigger: int = 1, numbered: bool = False) -> DataFrame:
+    """Feed files arriving under ``root`` as a stream of ``file_name, line``.
+
+    ``numbered`` adds ``line_no``; each file is then one row of its task and has to
+    fit in its memory.
     """
-    files = spark.read.option("wholetext", True).text(os.path.join(root, glob))
-    return _lines_of_files(files, root)
-
-
-def stream_feed_files(spark: SparkSession, root: str, glob: str = FEED_GLOB,
-                      files_per_trigger: int = 1) -> DataFrame:
-    """Feed files arriving under ``root`` as a stream of numbered lines, one
-    micro-batch per ``files_per_trigger`` files in arrival order."""
-    files = (spark.readStream.option("wholetext", True)
-             .option("maxFilesPerTrigger", files_per_trigger)
-             .text(os.path.join(root, glob)))
-    return _lines_of_files(files, root)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    if not numbered:
+        return _source(reader, root, glob).select(_file_name(root).alias("file_name"), F.col("value").alias("line"))
+    pieces = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
+    return _source(reader.option("wholetext", True), root, glob).where("value != ''").select(
+        _file_name(root).alias("file_name"), F.posexplode(pieces).alias("line_no", "line")).withColumn(
+        "line_no", F.col("line_no") + 1).select("file_name", "line_no", "line")

@@ -35,7 +35,11 @@ def encode_incidents(incidents: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
 def decode_incidents(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed incidents from ``payload``; missing keys and JSON nulls are null."""
-    parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, {"mode": "FAILFAST"})
+    # As the only element of a list, a payload can neither be blank nor have text after it.
+    listed = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA),
+                         {"mode": "FAILFAST"})
+    parsed = F.when(F.col("payload").isNotNull() & (F.coalesce(F.size(listed), F.lit(0)) != 1), F.raise_error(
+        F.concat(F.lit("not one JSON object: "), F.col("payload")))).otherwise(F.get(listed, F.lit(0)))
     rows = payloads.select(*keep, parsed.alias("p"))
     return rows.select(
         *keep,

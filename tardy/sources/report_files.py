@@ -43,6 +43,6 @@ def save_report_lines(reports: DataFrame, folder: str, mode: str = "overwrite")
     label needs no second copy."""
     spark = reports.sparkSession
     reports.select("report", "line").write.mode(mode).partitionBy("report").text(folder)
-    stored = spark.read.text(folder)
+    stored = spark.read.text(folder, lineSep="\n")
     return stored.select("report", F.substring_index("value", ";", 1).alias("window_label"),
                          F.col("value").alias("line"))

@@ -50,6 +50,11 @@ VALUE_COLUMNS = {"area": ("window_label", "means", "line"),
                  "company": ("window_label", "ranking", "line")}
 
 
+EMITTED = {"area": "window_label string, means map<string,double>, line string",
+           "reason": "window_label string, am array<string>, pm array<string>, line string",
+           "company": "window_label string, ranking array<struct<company:string,score:double>>, line string"}
+
+
 def grace_seconds(name: str, profile: str) -> int:
     family, grain = REPORTS[name]
     return CALENDAR_GRACE_SECONDS[(family, grain)] if profile == "calendar" else 0
@@ -275,6 +280,10 @@ def _drain(query, stop_after_batches: int | None) -> None:
 
 
 def read_emitted(spark: SparkSession, root: str, key: str, family: str) -> DataFrame:
-    """Rows a report has emitted so far (each window once)."""
+    """Rows a report has emitted so far (each window once); none before the
+    first window has closed."""
     path = os.path.join(root, key, "out")
-    return spark.read.parquet(path).select(*VALUE_COLUMNS[family])
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], EMITTED[family])
+    return spark.read.schema(EMITTED[family]).parquet(path)

@@ -24,9 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tardy.operators.decode import decode_lines, with_delay_minutes
 from tardy.session import ensure_utc
-from tardy.sources.feed import FEED_GLOB, stream_feed_files
+from tardy.sources.feed import stream_feed_files
 from tardy.sources.topics import CALENDAR_INPUT_TOPIC, topic_lines
-from tardy.plans.reports import REPORTS
+from tardy.functions.windows import period_key_cols
+from tardy.plans.reports import PERIOD_KEY_BY_GRAIN, REPORTS
 from tardy.streaming.incremental import IncrementalReport, read_emitted, run_incremental
 from tardy.streaming.reports import stream_all_reports, stream_incidents, stream_report
 
@@ -82,7 +83,7 @@ def drain(query: StreamingQuery, stop_after_batches: int | None = None) -> None:
 def native_report_query(spark: SparkSession, feed_root: str, name: str, sink: str,
                         checkpoint: str, profile: str = "fixed", zone: str = "UTC",
                         week_rule: str = "iso", files_per_trigger: int = 1,
-                        glob: str = FEED_GLOB,
+                        glob: str | None = None,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Start one report on Spark's watermark and stateful aggregation."""
     ensure_utc(spark)
@@ -105,11 +106,11 @@ def native_report_stream(spark: SparkSession, feed_root: str, name: str, sink: s
 
 
 def native_all_reports_stream(spark: SparkSession, feed_root: str, sink: str, checkpoint: str,
-                              files_per_trigger: int = 1,
+                              files_per_trigger: int = 1, glob: str | None = None,
                               state_partitions: int | None = None) -> DataFrame:
     """All seven fixed-profile reports as one native query (one watermark)."""
     ensure_utc(spark)
-    lines = stream_feed_files(spark, feed_root, FEED_GLOB, files_per_trigger)
+    lines = stream_feed_files(spark, feed_root, glob, files_per_trigger)
     reports = stream_all_reports(stream_incidents(lines), "fixed")
     drain(start_to_folder(reports, sink, checkpoint, partition_by=("report",),
                           state_partitions=state_partitions))
@@ -119,11 +120,11 @@ def native_all_reports_stream(spark: SparkSession, feed_root: str, sink: str, ch
 def run_report_stream(spark: SparkSession, feed_root: str, name: str, root: str,
                       checkpoint: str, profile: str = "fixed", zone: str = "UTC",
                       week_rule: str = "iso", files_per_trigger: int = 1,
-                      stop_after_batches: int | None = None) -> DataFrame:
+                      stop_after_batches: int | None = None, glob: str | None = None) -> DataFrame:
     """Run (or resume) one report over feed files arriving under ``feed_root``;
     its state and emitted rows live under ``root``.  Returns the emitted rows."""
     ensure_utc(spark)
-    lines = stream_feed_files(spark, feed_root, FEED_GLOB, files_per_trigger)
+    lines = stream_feed_files(spark, feed_root, glob, files_per_trigger)
     report = IncrementalReport(name, profile, zone, week_rule)
     run_incremental(lines, {name: report}, root, checkpoint, zone, stop_after_batches)
     return read_emitted(spark, root, name, report.family)
@@ -131,17 +132,22 @@ def run_report_stream(spark: SparkSession, feed_root: str, name: str, root: str,
 
 def run_all_reports_stream(spark: SparkSession, feed_root: str, root: str, checkpoint: str,
                            files_per_trigger: int = 1,
-                           stop_after_batches: int | None = None) -> DataFrame:
-    """One read of the feed stream feeds all seven fixed-profile reports; each
+                           stop_after_batches: int | None = None, profile: str = "fixed",
+                           glob: str | None = None) -> DataFrame:
+    """One read of the feed stream feeds all seven reports of a profile; each
     report keeps its own state, closes its own windows and writes its final
-    lines to its own folder.  Returns ``report, window_label, line``."""
+    lines to its own folder.  Returns ``report, window_label, line``, and ``period_key``
+    in the calendar profile."""
     ensure_utc(spark)
-    lines = stream_feed_files(spark, feed_root, FEED_GLOB, files_per_trigger)
-    reports = {name: IncrementalReport(name, "fixed") for name in REPORTS}
+    lines = stream_feed_files(spark, feed_root, glob, files_per_trigger)
+    reports = {name: IncrementalReport(name, profile) for name in REPORTS}
     run_incremental(lines, reports, root, checkpoint, "UTC", stop_after_batches)
-    parts = [read_emitted(spark, root, name, rep.family)
-             .select(F.lit(name).alias("report"), "window_label", "line")
-             for name, rep in reports.items()]
+    keys = period_key_cols(F.to_timestamp("window_label", "yyyy/MM/dd"))
+    parts = []
+    for name, report in reports.items():
+        key = [keys[PERIOD_KEY_BY_GRAIN[REPORTS[name][1]]].alias("period_key")] if profile == "calendar" else []
+        parts.append(read_emitted(spark, root, name, report.family).select(
+            F.lit(name).alias("report"), "window_label", "line", *key))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -149,10 +155,10 @@ def run_all_reports_stream(spark: SparkSession, feed_root: str, root: str, check
 
 
 def run_normalize_stream(spark: SparkSession, feed_root: str, sink: str, checkpoint: str,
-                         files_per_trigger: int = 1) -> DataFrame:
+                         files_per_trigger: int = 1, glob: str | None = None) -> DataFrame:
     """Delay minutes of every line with a delay field, as feed files arrive."""
     ensure_utc(spark)
-    lines = stream_feed_files(spark, feed_root, FEED_GLOB, files_per_trigger)
+    lines = stream_feed_files(spark, feed_root, glob, files_per_trigger, numbered=True)
     rows = decode_lines(lines, keep=("file_name", "line_no"))
     rows = with_delay_minutes(rows.where(F.col("delay_text").isNotNull()))
     out = rows.select("file_name", "line_no", "delay_text", "delay_minutes")

@@ -30,8 +30,3 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
-
-
-def feed_line(event_time, reason="Other", area="Bronx", company="Acme", delay="10"):
-    """A feed line with the five read positions filled and the others empty."""
-    return f";;;;;{reason};;{event_time};;{area};{company};{delay}"

@@ -8,7 +8,7 @@ from tardy.functions.fields import split_fields_col
 from tardy.functions.times import parse_event_time_col
 from tardy.operators.decode import decode_incidents, quarantine_reasons, with_delay_minutes
 
-from conftest import feed_line
+from feed_rows import feed_line
 
 
 def test_split_keeps_quotes_and_empty_fields(spark):
@@ -66,17 +66,3 @@ def test_quarantine_reasons(spark):
     ], "file_name string, line_no int, line string")
     got = {r.line_no: r.reason for r in quarantine_reasons(lines).collect()}
     assert got == {1: "no_time", 2: "no_delay", 4: "no_delay", 5: "no_time"}
-
-
-def test_spread_scan_only_spreads_scans_with_few_splits(spark, tmp_path):
-    from tardy.sources.feed import spread_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    one = str(tmp_path / "one")
-    spark.range(100).coalesce(1).write.parquet(one)
-    spread = spread_scan(spark.read.parquet(one))
-    assert spread.rdd.getNumPartitions() == cores
-    many = str(tmp_path / "many")
-    spark.range(1000).repartition(cores * 2).write.parquet(many)
-    kept = spark.read.option("maxPartitionBytes", 1).parquet(many)
-    assert spread_scan(kept) is kept

@@ -5,7 +5,7 @@ import pytest
 from tardy.operators.decode import decode_incidents, with_delay_minutes
 from tardy.plans import reports as R
 
-from conftest import feed_line
+from feed_rows import feed_line
 
 # Made-up incidents (zone UTC; 2015-12-30 is a Wednesday).
 GOLDEN = [

@@ -13,7 +13,7 @@ from tardy.sources.feed import stream_feed_files
 from tardy.streaming.incremental import IncrementalReport, read_emitted, run_incremental
 from tardy.streaming.jobs import native_report_stream, run_report_stream
 
-from conftest import feed_line
+from feed_rows import feed_line
 
 HEADER = "School_Year;Incident_Id;Run_Type;Bus_No;Route_Code;Reason;Schools_Served;Occurred_On"
 

@@ -12,7 +12,7 @@ from tardy.plans import jobs
 from tardy.plans import tables as T
 from tardy.sources import json_codec, topics
 
-from conftest import feed_line
+from feed_rows import feed_line
 
 UTC = datetime.timezone.utc
 
