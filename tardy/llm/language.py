@@ -136,5 +136,4 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang_pred", "score"])
 
-    return docs.withColumn("_found", F.pandas_udf(
-        predict, "lang_pred string, score double", F.PandasUDFType.SCALAR)(text_col)).select(*docs.columns, "_found.*")
+    return docs.withColumn("_found", F.pandas_udf(predict, "lang_pred string, score double")(text_col)).select(*docs.columns, "_found.*")

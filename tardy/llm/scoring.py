@@ -165,7 +165,7 @@ def _add_up(group: pd.DataFrame) -> pd.DataFrame:
     keys, place = np.unique(np.concatenate(grams), return_inverse=True)
     total, tuned = np.bincount(place, counts), np.bincount(place, counts * tune)
     cuts = np.cumsum([len(x) for x in grams])[:-1]
-    answer = lambda x: [packed(part.astype("int64")) for part in np.split(x[place], cuts)]  # noqa
+    answer = lambda x: [packed(part.astype("int64")) for part in np.split(x[place], cuts)]
     word, rest = (keys & np.uint64(1)).astype(bool), [0] * (len(group) - 1)
     return pd.DataFrame({"block": group["block"], "part": group["part"], "tune": group["tune"], "totals": answer(total), "tuned": answer(tuned),
                          "words": [int((total[word] > 0).sum()), *rest], "tokens": [int(total[word].sum()), *rest],

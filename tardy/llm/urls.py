@@ -78,7 +78,7 @@ def _sweep(rows: DataFrame, stacks: DataFrame, labels: int, blocks: int) -> Data
     rows = rows.withColumn("key", key)
 
     # Blocks of neighbouring rules; a page belongs to the block its key falls in.
-    cuts = [] if blocks < 2 else sorted(r[0] for r in stacks.repartitionByRange(blocks, "at").groupBy(
+    cuts = [] if blocks < 2 else sorted(r[1] for r in stacks.repartitionByRange(blocks, "at").groupBy(
         F.spark_partition_id()).agg(F.min("at")).collect())[1:]
 
     def block(key: str) -> Column:

@@ -126,9 +126,9 @@ def _compare_all(vectors: DataFrame, vector_col: str, threshold: float, tile_row
         "part", F.pmod(F.xxhash64("coords"), "own").cast("int")).groupBy(
         "kind", "cell", "part").applyInPandas(gather, TILE)
     # One copy of a tile for each pair that it is part of; no task gets a whole label.
-    numbers = lambda n: F.when(F.col(n) > 0, F.sequence(F.lit(0), F.col(n) - 1)).otherwise(  # noqa
+    numbers = lambda n: F.when(F.col(n) > 0, F.sequence(F.lit(0), F.col(n) - 1)).otherwise(
         F.array().cast("array<int>"))
-    pair = lambda cell, first, to, second: F.struct(  # noqa
+    pair = lambda cell, first, to, second: F.struct(
         cell.alias("cell"), first.alias("first"), to.alias("to"), second.alias("second"))
     cell, part = F.col("cell"), F.col("part")
     pairs = F.concat(

@@ -52,7 +52,7 @@ def parse(member: bytes) -> tuple:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = int(http.rpartition(b"Content-Length: ")[2])
-    number = lambda name: int(x) if (x := fields.get(name, "")[len("<urn:page:"):-1]) else None  # noqa
+    number = lambda name: int(x) if (x := fields.get(name, "")[len("<urn:page:"):-1]) else None
     kind, said = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if kind == "response" and (len(payload), digest(payload)) != (size, said):
         raise ValueError(f"record {fields['WARC-Record-ID']} doesn't match its digest")
