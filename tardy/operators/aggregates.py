@@ -15,11 +15,11 @@ from tardy.functions.scoring import score_col, time_slot_col
 from tardy.functions.windows import Windowing
 
 
-def area_delays(incidents: DataFrame) -> DataFrame:
+def area_delays(incidents: DataFrame, *keep: str) -> DataFrame:
     """Input of the area report: event time, area and minutes of incidents
     whose delay is readable."""
     return (incidents.where(F.col("delay_minutes").isNotNull())
-            .select("event_time", "area", "delay_minutes"))
+            .select("event_time", "area", "delay_minutes", *keep))
 
 
 def reason_events(incidents: DataFrame) -> DataFrame:
@@ -35,13 +35,14 @@ def company_incidents(incidents: DataFrame) -> DataFrame:
             .select("event_time", "delay_minutes", "reason", "company"))
 
 
-def area_delay_stats(incidents: DataFrame, windowing: Windowing) -> DataFrame:
-    """Per window and area (empty area included): n, total and mean minutes.
+def area_delay_stats(incidents: DataFrame, windowing: Windowing, *keys: str) -> DataFrame:
+    """Per window, area (empty area included) and further ``keys``: n, total and
+    mean minutes.
 
     Uses incidents with readable minutes; repeated lines count each time.
     """
-    rows = area_delays(incidents)
-    return (rows.groupBy(windowing.window("event_time").alias("window"), "area")
+    rows = area_delays(incidents, *keys)
+    return (rows.groupBy(windowing.window("event_time").alias("window"), "area", *keys)
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum("delay_minutes").alias("total_minutes"))
             .withColumn("mean_minutes", F.col("total_minutes") / F.col("n")))
@@ -83,8 +84,8 @@ def merge_partials(*partials: DataFrame) -> DataFrame:
     """Combine stored partial aggregates without rescanning incidents.
 
     A row stored twice (identical in every column) counts once.  Totals are
-    summed exactly as decimals (they are multiples of 0.5 minutes or 0.1 score
-    points) and made double afterwards; ``mean`` is total over n for
+    summed as decimals of nine places and made double afterwards, so that sums of
+    half minutes and tenths of a score point are exact; ``mean`` is total over n for
     ``area_delay`` rows.
 
     The de-duplication shuffles on every column (copies of a row meet, and a
@@ -98,7 +99,7 @@ def merge_partials(*partials: DataFrame) -> DataFrame:
     keys = list(PARTIAL_KEYS)
     rows = rows.dropDuplicates()
     merged = rows.groupBy(*keys).agg(
-        F.sum(F.col("total").cast("decimal(28,1)")).alias("total_exact"),
+        F.sum(F.col("total").cast("decimal(28,9)")).alias("total_exact"),
         F.sum("n").alias("n"),
         F.countDistinct("load_id").alias("loads"))
     total = F.col("total_exact").cast("double")

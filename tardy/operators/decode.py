@@ -62,8 +62,13 @@ def decode_incidents(lines: DataFrame, zone: str = "UTC", line_col: str = "line"
 
 
 def with_delay_minutes(incidents: DataFrame, text_col: str = "delay_text") -> DataFrame:
-    """Add ``delay_minutes`` (null when the text is missing or unreadable)."""
-    return incidents.withColumn("delay_minutes", normalize_delay_col(F.col(text_col)))
+    """Add ``delay_minutes`` (null when the text is missing or unreadable).
+
+    A generator gives the value, so that a later filter on it doesn't parse the
+    text a second time.
+    """
+    minutes = F.struct(normalize_delay_col(F.col(text_col)).alias("delay_minutes"))
+    return incidents.drop("delay_minutes").select("*", F.inline(F.array(minutes)))
 
 
 def with_clean_delay(incidents: DataFrame, text_col: str = "delay_text") -> DataFrame:
@@ -82,10 +87,9 @@ def quarantine_reasons(lines: DataFrame, zone: str = "UTC", line_col: str = "lin
     split = lines.select(*keep, F.col(line_col).alias("line"),
                          FL.split_fields_col(F.col(line_col)).alias("_fields"))
     decoded = split.select(*keep, "line", F.inline(F.array(_decoded(F.col("_fields"), zone))))
-    minutes = normalize_delay_col(F.col("delay_text"))
     reason = (F.when(F.col("event_time").isNull(), F.lit("no_time"))
-              .when(minutes.isNull(), F.lit("no_delay")))
-    out = decoded.select(*keep, reason.alias("reason"), "line")
+              .when(F.col("delay_minutes").isNull(), F.lit("no_delay")))
+    out = with_delay_minutes(decoded).select(*keep, reason.alias("reason"), "line")
     return out.where(F.col("reason").isNotNull())
 
 

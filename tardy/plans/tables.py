@@ -86,22 +86,18 @@ def _month_key(ts_col: str) -> F.Column:
     return F.date_format(F.col(ts_col), "yyyy-MM")
 
 
-def upsert_area_load(lines: DataFrame, root: str, load_id: int, zone: str = "UTC") -> None:
-    """Apply one load of feed lines to the daily area report under ``root``.
+def upsert_area_load(partial: DataFrame, root: str, load_id: int, zone: str = "UTC") -> None:
+    """Apply one load to the daily area report under ``root``.
 
-    1. The load's per-window, per-area partial sums are stored under
+    1. The load's sums per window and area (``partial``) are stored under
        ``partials/`` (partitioned by window and load, so a replay rewrites them).
     2. Every month holding a window the load touches is recomputed from all
        stored partials (dynamic partition pruning reads only those months).
     3. The recomputed rows replace the report partitions of those months, so
        each touched window's row is replaced and untouched rows stay equal.
     """
-    spark = lines.sparkSession
+    spark = partial.sparkSession
     windowing = Windowing("day", zone=zone)
-    incidents = with_delay_minutes(decode_incidents(lines, zone))
-    partial = area_delay_stats(incidents, windowing).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "area", "n", "total_minutes")
     partial = partial.withColumn("window_key", _month_key("window_start")).withColumn(
         "load_id", F.lit(load_id))
     partials_path = os.path.join(root, "partials")
@@ -129,7 +125,19 @@ def read_upserted_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_loads(lines: DataFrame, root: str, loads: list[list[str]], zone: str = "UTC") -> DataFrame:
-    """Apply loads (lists of feed file names, in order) one after the other."""
+    """Apply loads (lists of feed file names, in order) one after the other.
+
+    The lines are decoded once, into sums per file that all loads read.
+    """
+    spark = lines.sparkSession
+    incidents = with_delay_minutes(decode_incidents(lines, zone))
+    by_file = os.path.join(root, "files")
+    area_delay_stats(incidents, Windowing("day", zone=zone), "file_name").select(
+        "file_name", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "area", "n", "total_minutes").write.mode("overwrite").parquet(by_file)
+    sums = spark.read.parquet(by_file)
     for load_id, names in enumerate(loads):
-        upsert_area_load(lines.where(F.col("file_name").isin(names)), root, load_id, zone)
-    return read_upserted_report(lines.sparkSession, root)
+        partial = sums.where(F.col("file_name").isin(names)).groupBy("window_start", "window_end", "area").agg(
+            F.sum("n").alias("n"), F.sum("total_minutes").alias("total_minutes"))
+        upsert_area_load(partial, root, load_id, zone)
+    return read_upserted_report(spark, root)

@@ -44,15 +44,13 @@ def incident_records(lines: DataFrame) -> DataFrame:
     """Two records per line with a valid ``event_time``: one unkeyed on the
     fixed-profile topic (the broker stamps its time) and one on the
     calendar-profile topic keyed and stamped by the event time."""
-    value = F.encode(F.col("line"), "UTF-8")
-    fixed = lines.select(F.lit(FIXED_INPUT_TOPIC).alias("topic"),
-                         F.lit(None).cast("binary").alias("key"), value.alias("value"),
-                         F.lit(None).cast("timestamp").alias("timestamp"), "file_name", "line_no")
-    keyed = lines.select(F.lit(CALENDAR_INPUT_TOPIC).alias("topic"),
-                         long_to_key(F.unix_millis("event_time")).alias("key"),
-                         value.alias("value"), F.col("event_time").alias("timestamp"),
-                         "file_name", "line_no")
-    return fixed.unionByName(keyed)
+    value = F.encode(F.col("line"), "UTF-8").alias("value")
+    fixed = F.struct(F.lit(FIXED_INPUT_TOPIC).alias("topic"), F.lit(None).cast("binary").alias("key"),
+                     value, F.lit(None).cast("timestamp").alias("timestamp"))
+    keyed = F.struct(F.lit(CALENDAR_INPUT_TOPIC).alias("topic"),
+                     long_to_key(F.unix_millis("event_time")).alias("key"),
+                     value, F.col("event_time").alias("timestamp"))
+    return lines.select(F.inline(F.array(fixed, keyed)), "file_name", "line_no")
 
 
 def topic_lines(records: DataFrame, topic: str) -> DataFrame:
