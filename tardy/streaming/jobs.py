@@ -8,61 +8,31 @@ continues where it stopped.
 
 Windowed reports run incrementally (:mod:`tardy.streaming.incremental`): a
 line is late when its window closed before its step, judged by the greatest
-event time of all earlier steps.  ``native_report_stream`` runs the same
-reports on Spark's own watermark and stateful aggregation instead; there a
-line counts as late only against the watermark of one step further back.
+event time of all earlier steps.
 """
 
 from __future__ import annotations
 
 import time
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tardy.functions.windows import period_key_cols
 from tardy.operators.decode import decode_lines, with_delay_minutes
+from tardy.plans.reports import PERIOD_KEY_BY_GRAIN, REPORTS
 from tardy.session import ensure_utc
 from tardy.sources.feed import stream_feed_files
 from tardy.sources.topics import CALENDAR_INPUT_TOPIC, topic_lines
-from tardy.functions.windows import period_key_cols
-from tardy.plans.reports import PERIOD_KEY_BY_GRAIN, REPORTS
 from tardy.streaming.incremental import IncrementalReport, read_emitted, run_incremental
-from tardy.streaming.reports import stream_all_reports, stream_incidents, stream_report
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int | None):
-    """Temporarily set the shuffle partition count.  A stateful query fixes its
-    state partition count from this setting when it first starts."""
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def start_to_folder(df: DataFrame, sink: str, checkpoint: str,
-                    partition_by: tuple[str, ...] = (),
-                    state_partitions: int | None = None) -> StreamingQuery:
-    """Append a streaming frame to a Parquet folder until the input is drained.
-
-    ``state_partitions`` sizes the state of a new query (it is kept in the
-    checkpoint afterwards); size it to the cluster, not to the data of one
-    micro-batch.
-    """
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    with _shuffle_partitions(df.sparkSession, state_partitions):
-        return writer.trigger(availableNow=True).start()
+def start_to_folder(df: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Append a streaming frame to a Parquet folder until the input is drained."""
+    return (df.writeStream.format("parquet").outputMode("append")
+            .option("path", sink).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def drain(query: StreamingQuery, stop_after_batches: int | None = None) -> None:
@@ -80,43 +50,6 @@ def drain(query: StreamingQuery, stop_after_batches: int | None = None) -> None:
     query.awaitTermination()
 
 
-def native_report_query(spark: SparkSession, feed_root: str, name: str, sink: str,
-                        checkpoint: str, profile: str = "fixed", zone: str = "UTC",
-                        week_rule: str = "iso", files_per_trigger: int = 1,
-                        glob: str | None = None,
-                        state_partitions: int | None = None) -> StreamingQuery:
-    """Start one report on Spark's watermark and stateful aggregation."""
-    ensure_utc(spark)
-    lines = stream_feed_files(spark, feed_root, glob, files_per_trigger)
-    report = stream_report(stream_incidents(lines, zone), name, profile, zone, week_rule)
-    return start_to_folder(report, sink, checkpoint, state_partitions=state_partitions)
-
-
-def native_report_stream(spark: SparkSession, feed_root: str, name: str, sink: str,
-                         checkpoint: str, profile: str = "fixed", zone: str = "UTC",
-                         week_rule: str = "iso", files_per_trigger: int = 1,
-                         stop_after_batches: int | None = None,
-                         state_partitions: int | None = None) -> DataFrame:
-    """Run (or resume) a native streaming report; return the rows in its sink."""
-    query = native_report_query(spark, feed_root, name, sink, checkpoint, profile, zone,
-                                week_rule, files_per_trigger,
-                                state_partitions=state_partitions)
-    drain(query, stop_after_batches)
-    return spark.read.parquet(sink)
-
-
-def native_all_reports_stream(spark: SparkSession, feed_root: str, sink: str, checkpoint: str,
-                              files_per_trigger: int = 1, glob: str | None = None,
-                              state_partitions: int | None = None) -> DataFrame:
-    """All seven fixed-profile reports as one native query (one watermark)."""
-    ensure_utc(spark)
-    lines = stream_feed_files(spark, feed_root, glob, files_per_trigger)
-    reports = stream_all_reports(stream_incidents(lines), "fixed")
-    drain(start_to_folder(reports, sink, checkpoint, partition_by=("report",),
-                          state_partitions=state_partitions))
-    return spark.read.parquet(sink).select("report", "window_label", "line")
-
-
 def run_report_stream(spark: SparkSession, feed_root: str, name: str, root: str,
                       checkpoint: str, profile: str = "fixed", zone: str = "UTC",
                       week_rule: str = "iso", files_per_trigger: int = 1,
