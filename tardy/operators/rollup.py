@@ -31,14 +31,16 @@ BUCKET_MICROS = 4 * 3600 * 1_000_000
 PARTIAL_COLUMNS = ("family", "bucket", "k1", "k2", "n", "total_minutes", "score")
 
 
-def bucket_col(ts: str = "event_time") -> F.Column:
-    """Start of the four-hour UTC bucket holding ``ts``."""
+def bucket_col(ts: str = "event_time", width: int = BUCKET_MICROS) -> F.Column:
+    """Start of the UTC bucket, ``width`` microseconds long, that holds ``ts``."""
     micros = F.unix_micros(F.col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(BUCKET_MICROS)))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
 
 
-def bucket_partials(incidents: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Partial aggregates of all three families per bucket and key.
+def bucket_partials(incidents: DataFrame, zone: str = "UTC", extra: tuple[str, ...] = (),
+                    width: int = BUCKET_MICROS) -> DataFrame:
+    """Partial aggregates of all three families per bucket and key, apart for each
+    value of the ``extra`` columns.
 
     ``k1`` is the area, the slot or the company; ``k2`` the reason (reason
     family only).  ``n`` counts readable delays (area, company) or incidents
@@ -62,8 +64,8 @@ def bucket_partials(incidents: DataFrame, zone: str = "UTC") -> DataFrame:
         part("company", F.col("company"), none_text, readable, F.when(never, minutes),
              F.when(readable, score)),
     )
-    rows = incidents.select(bucket_col().alias("bucket"), F.inline(parts)).where("keep")
-    return (rows.groupBy("family", "bucket", "k1", "k2")
+    rows = incidents.select(*extra, bucket_col(width=width).alias("bucket"), F.inline(parts)).where("keep")
+    return (rows.groupBy(*extra, "family", "bucket", "k1", "k2")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum("minutes").alias("total_minutes"),
                  F.sum("points").alias("score")))

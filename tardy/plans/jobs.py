@@ -22,6 +22,7 @@ from tardy.operators.decode import (decode_incidents, decode_lines, latest_revis
                                     with_delay_minutes)
 from tardy.operators.ranking import top_companies, top_reasons
 from tardy.plans import exchange as X
+from tardy.plans import published as P
 from tardy.plans import reports as R
 from tardy.plans import tables as T
 from tardy.session import ensure_utc, fresh_dir
@@ -329,6 +330,11 @@ def archive_report_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.archive_topics(records, fresh_dir(spark, "archive"))
 
 
+def load_report_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest published figures of each window as a typed table."""
+    return P.load_report_lines(table(spark, data_dir, "report_records"), fresh_dir(spark, "published-reports"))
+
+
 def publish_incident_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records for the two input topics, in file and line order."""
     lines = parse_event_time_lines(spark, data_dir)

@@ -66,14 +66,16 @@ def read_feed_files(spark: SparkSession, root: str, glob: str | None = None) ->
 
 def stream_feed_files(spark: SparkSession, root: str, glob: str | None = None,
                       files_per_trigger: int = 1, numbered: bool = False) -> DataFrame:
-    """Feed files arriving under ``root`` as a stream of ``file_name, line``.
+    """Feed files arriving under ``root`` as a stream of ``file_name, arrived, line``.
 
-    ``numbered`` adds ``line_no``; each file is then one row of its task and has to
+    ``numbered`` gives ``file_name, line_no, line``; each file is then one row of its task and has to
     fit in its memory.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
     if not numbered:
-        return _source(reader, root, glob).select(_file_name(root).alias("file_name"), F.col("value").alias("line"))
+        return _source(reader, root, glob).select(
+            _file_name(root).alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived"),
+            F.col("value").alias("line"))
     pieces = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
     return _source(reader.option("wholetext", True), root, glob).where("value != ''").select(
         _file_name(root).alias("file_name"), F.posexplode(pieces).alias("line_no", "line")).withColumn(

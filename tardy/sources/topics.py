@@ -66,16 +66,17 @@ def report_topic(report: Column, profile: str) -> Column:
     return F.concat(F.lit(prefix + "-"), F.regexp_replace(report, "_", "-"))
 
 
+def profile_records(rows: DataFrame, profile: str) -> DataFrame:
+    """One record per report line of a profile: unkeyed in the fixed one, keyed by the
+    period in the calendar one."""
+    key = F.lit(None).cast("binary") if profile == "fixed" else F.encode(F.col("period_key"), "UTF-8")
+    return rows.select(report_topic(F.col("report"), profile).alias("topic"), key.alias("key"),
+                       F.encode(F.col("line"), "UTF-8").alias("value"))
+
+
 def report_records(fixed: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One record per report line: fixed-profile lines unkeyed, calendar lines
-    keyed by their period key."""
-    a = fixed.select(report_topic(F.col("report"), "fixed").alias("topic"),
-                     F.lit(None).cast("binary").alias("key"),
-                     F.encode(F.col("line"), "UTF-8").alias("value"))
-    b = calendar.select(report_topic(F.col("report"), "calendar").alias("topic"),
-                        F.encode(F.col("period_key"), "UTF-8").alias("key"),
-                        F.encode(F.col("line"), "UTF-8").alias("value"))
-    return a.unionByName(b)
+    """The records of both profiles."""
+    return profile_records(fixed, "fixed").unionByName(profile_records(calendar, "calendar"))
 
 
 def send(records: DataFrame, bootstrap_servers: str) -> None:

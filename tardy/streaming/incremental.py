@@ -1,42 +1,39 @@
-"""Windowed reports over a stream with step-exact watermark semantics.
-
-Each micro-batch (one step, e.g. one feed file) is handled by ``foreachBatch``
-with ordinary batch operators:
-
-1. decode the step and compute its partial aggregates per (window, key), with
-   the greatest event time of each group (rows without readable minutes still
-   count for the event time);
-2. drop the partials of windows that are already closed: a window is closed
-   when ``end + grace <= M``, ``M`` being the greatest event time of all
-   earlier steps;
-3. merge the rest into the stored state of open windows;
-4. emit, once, every window closed by the new ``M`` (this step included),
-   formatted by the batch report operators, and keep the others as state.
-
-State and output are Parquet folders keyed by batch id: a replayed batch reads
-the state of the batch before it and overwrites its own state and output, so a
-restart from the checkpoint neither loses nor repeats a window.  The state
-holds one row per open window and key, which stays small however long the
-stream runs.
+"""Windowed reports kept up to date by a stream, whatever its micro-batches are.
+
+A line is late for a report when an earlier step of its source holds an event time
+at or after the end of the line's window plus the report's grace.  The steps are the
+feed files in order of arrival, or the records of a topic partition in order of offset.
+``foreachBatch`` handles each micro-batch with ordinary batch operators:
+
+1. decode the lines and find, for each, the greatest event time of all earlier steps;
+2. add them up once into the short time buckets that all reports share, apart for
+   each bucket that the greatest earlier time fell in;
+3. roll the buckets up to the windows of each report, without late ones, and add them
+   to the windows that are still open;
+4. emit the windows that closed, once, and keep the others.
+
+State and progress alternate between two folders: a batch reads what the one before it
+wrote and replaces what is older, so a replayed batch starts from the same state.  It
+also rewrites its own output.  A restart therefore neither loses nor repeats a window.
+The state has one row per open window and key, however long the stream runs.
 """
 
 from __future__ import annotations
 
 import os
 import time
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tardy.functions.windows import Windowing
-from tardy.operators.aggregates import with_score, with_time_slot
+from tardy.functions.windows import Windowing, period_key_cols
 from tardy.operators.decode import decode_lines, with_delay_minutes
 from tardy.operators.reports import (format_area_report, format_company_report,
                                      format_reason_report)
-from tardy.plans.reports import LIST_SEPARATORS, REPORTS
+from tardy.operators.rollup import BUCKET_MICROS, bucket_partials
+from tardy.plans.reports import LIST_SEPARATORS, PERIOD_KEY_BY_GRAIN, REPORTS
 
 # Lateness accepted by the calendar profile, per report family and grain.
 CALENDAR_GRACE_SECONDS = {
@@ -49,10 +46,13 @@ VALUE_COLUMNS = {"area": ("window_label", "means", "line"),
                  "reason": ("window_label", "am", "pm", "line"),
                  "company": ("window_label", "ranking", "line")}
 
-
-EMITTED = {"area": "window_label string, means map<string,double>, line string",
-           "reason": "window_label string, am array<string>, pm array<string>, line string",
-           "company": "window_label string, ranking array<struct<company:string,score:double>>, line string"}
+EMITTED = ("window_label string, means map<string,double>, am array<string>, pm array<string>, "
+           "ranking array<struct<company:string,score:double>>, line string, period_key string, "
+           "report string, batch_id long")
+PROGRESS = "source string, latest long"
+# Windows of zones other than UTC start at whole quarters of an hour.
+ZONE_BUCKET_MICROS = 15 * 60 * 1_000_000
+OFFSETS_PER_BLOCK = 1 << 16
 
 
 def grace_seconds(name: str, profile: str) -> int:
@@ -62,7 +62,8 @@ def grace_seconds(name: str, profile: str) -> int:
 
 @dataclass
 class IncrementalReport:
-    """One report maintained incrementally under ``state_dir``."""
+    """One report of a stream: its windows, and how late a line may come (``grace``
+    seconds, in whole quarters of an hour, or four hours in UTC)."""
 
     name: str
     profile: str = "fixed"
@@ -71,206 +72,142 @@ class IncrementalReport:
     grace: int | None = None
 
     def __post_init__(self) -> None:
-        self.family, grain = REPORTS[self.name]
-        self.windowing = Windowing(grain, self.profile, self.zone, self.week_rule)
+        self.family, self.grain = REPORTS[self.name]
+        self.windowing = Windowing(self.grain, self.profile, self.zone, self.week_rule)
         if self.grace is None:
             self.grace = grace_seconds(self.name, self.profile)
 
-    # -- partial aggregates of one step ---------------------------------
-    @property
-    def keys(self) -> list[str]:
-        return {"area": ["area"], "reason": ["slot", "reason"], "company": ["company"]}[self.family]
-
-    def partials(self, incidents: DataFrame, extra: list[str] | None = None) -> DataFrame:
-        """``[extra...,] window, keys..., <sums>, max_time``; groups without a
-        usable row keep ``n = 0``."""
-        extra = extra or []
-        w = self.windowing.window("event_time").alias("window")
-        if self.family == "area":
-            return incidents.groupBy(*extra, w, "area").agg(
-                F.count("delay_minutes").alias("n"),
-                F.sum("delay_minutes").alias("total_minutes"),
-                F.max("event_time").alias("max_time"))
-        if self.family == "reason":
-            rows = with_time_slot(incidents, self.zone)
-            return rows.groupBy(*extra, w, "slot", "reason").agg(
-                F.count(F.lit(1)).alias("n"), F.max("event_time").alias("max_time"))
-        scored = with_score(incidents).select(*extra, "event_time", "company", "score")
-        unscored = incidents.where(F.col("delay_minutes").isNull()).select(
-            *extra, "event_time", "company",
-            F.lit(None).cast(scored.schema["score"].dataType).alias("score"))
-        rows = scored.unionByName(unscored)
-        return rows.groupBy(*extra, w, "company").agg(
-            F.sum("score").alias("score"), F.count("score").alias("n"),
-            F.max("event_time").alias("max_time"))
-
-    def merge(self, parts: DataFrame) -> DataFrame:
-        sums = {"area": [F.sum("n").alias("n"), F.sum("total_minutes").alias("total_minutes")],
-                "reason": [F.sum("n").alias("n")],
-                "company": [F.sum("score").alias("score"), F.sum("n").alias("n")]}[self.family]
-        return parts.groupBy("window", *self.keys).agg(*sums)
+    def windows(self, buckets: DataFrame) -> DataFrame:
+        """Bucket sums in the report's windows, without those that came too late."""
+        rows = buckets.where(F.col("family") == self.family).select(
+            "*", self.windowing.window("bucket").alias("window"))
+        closes = F.unix_micros("window.end") + F.lit(self.grace * 1_000_000)
+        return rows.where(F.col("level").isNull() | (closes > F.col("level"))).select(
+            F.lit(self.name).alias("report"), "window", closes.alias("closes"), "k1", "k2",
+            "n", "total_minutes", "score")
 
     def format(self, closed: DataFrame) -> DataFrame:
+        """Report rows of closed windows."""
+        rows = closed.where(F.col("report") == self.name)
         if self.family == "area":
-            stats = closed.withColumn("mean_minutes", F.col("total_minutes") / F.col("n"))
+            stats = rows.select("window", F.col("k1").alias("area"),
+                                (F.col("total_minutes") / F.col("n")).alias("mean_minutes"))
             out = format_area_report(stats, self.windowing)
         elif self.family == "reason":
-            out = format_reason_report(closed, self.windowing,
-                                       list_sep=LIST_SEPARATORS[self.profile])
-        else:
-            out = format_company_report(closed, self.windowing)
-        return out.select(*VALUE_COLUMNS[self.family])
-
-    # -- one micro-batch --------------------------------------------------
-    def closed_by(self, m_micros: F.Column) -> F.Column:
-        """Windows closed once the greatest event time (microseconds) is ``m``."""
-        return F.unix_micros(F.col("window.end")) + F.lit(self.grace * 1_000_000) <= m_micros
-
-    def step(self, incidents: DataFrame, steps: DataFrame, m_new, batch_id: int,
-             state_dir: str, sink: str) -> None:
-        """Apply one micro-batch.  ``steps`` holds, per file of the batch, the
-        greatest event time of everything before that file (``m_before``, in
-        microseconds); ``m_new`` is the greatest event time after the batch."""
-        spark = incidents.sparkSession
-        previous = _read_open(spark, state_dir, batch_id - 1)
-        parts = self.partials(incidents.withColumnRenamed("file_name", "step"), extra=["step"])
-        parts = parts.join(F.broadcast(steps), "step")
-        late = F.col("m_before").isNotNull() & self.closed_by(F.col("m_before"))
-        fresh = parts.where((F.col("n") > 0) & ~late).drop("max_time", "step", "m_before")
-        state = fresh if previous is None else previous.unionByName(fresh)
-        merged = self.merge(state).persist()
-        if m_new is None:
-            closed, still_open = merged.limit(0), merged
+            counts = rows.select("window", F.col("k1").alias("slot"), F.col("k2").alias("reason"), "n")
+            out = format_reason_report(counts, self.windowing, list_sep=LIST_SEPARATORS[self.profile])
         else:
-            closed = merged.where(self.closed_by(F.lit(m_new)))
-            still_open = merged.where(~self.closed_by(F.lit(m_new)))
-        report = self.format(closed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(sink))
-        still_open.write.mode("overwrite").parquet(_state_path(state_dir, batch_id))
-        merged.unpersist()
-
-
-def _state_path(state_dir: str, batch_id: int) -> str:
-    return os.path.join(state_dir, f"batch={batch_id:012d}")
-
-
-def _read_open(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
-    """Open-window state stored after ``batch_id`` (None before the first)."""
-    if batch_id < 0:
-        return None
-    return spark.read.parquet(_state_path(state_dir, batch_id))
+            out = format_company_report(rows.select("window", F.col("k1").alias("company"), "score"), self.windowing)
+        key = period_key_cols(F.col("window.start"), self.zone)[PERIOD_KEY_BY_GRAIN[self.grain]]
+        return out.select(*VALUE_COLUMNS[self.family], key.alias("period_key"), F.lit(self.name).alias("report"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def in_steps(lines: DataFrame) -> DataFrame:
+    """Name the ``source`` and ``block`` of each line, by which steps are ordered.
 
+    Feed files come in order of arrival, then name.  Topic records come in order of
+    offset (``place``) in their partition; blocks let many tasks share a partition.
+    """
+    if "offset" in lines.columns:
+        return lines.select(F.col("partition").cast("string").alias("source"),
+                            F.floor(F.col("offset") / OFFSETS_PER_BLOCK).alias("block"),
+                            F.col("offset").alias("place"), "line")
+    return lines.select(F.lit("feed").alias("source"), F.struct("arrived", "file_name").alias("block"), "line")
+
+
+def with_level(incidents: DataFrame, before: DataFrame, bucket: int) -> DataFrame:
+    """Add ``level``, the start of the time bucket (microseconds) that holds the greatest
+    event time of all earlier steps; ``before`` has that of earlier micro-batches."""
+    at = F.unix_micros("event_time")
+    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = incidents.groupBy("source", "block").agg(F.max(at).alias("own")).join(before, "source", "left").select(
+        "source", "block", F.greatest("latest", F.max("own").over(earlier)).alias("seen"))
+    rows, seen = incidents.join(blocks, ["source", "block"]), F.col("seen")
+    if "place" in incidents.columns:
+        seen = F.greatest(seen, F.max(at).over(Window.partitionBy("source", "block").orderBy("place").rangeBetween(
+            Window.unboundedPreceding, -1)))
+    return rows.withColumn("seen", seen).withColumn("level", F.col("seen") - F.pmod("seen", F.lit(bucket)))
+
+
+def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], root: str, checkpoint: str,
+                    zone: str = "UTC", stop_after_batches: int | None = None, partitions: int = 1,
+                    publish: Callable[[DataFrame, int], None] | None = None):
+    """Keep reports up to date from one stream of feed lines or topic records.
+
+    A window closes when all ``partitions`` of the source have passed its end and
+    grace.  Closed windows go to ``root/out/report=<name>``, or to ``publish`` with the
+    number of the batch, which is the same again if the batch is replayed.  Returns the
+    streaming query after it finished (or was stopped).
+    """
+    spark = lines.sparkSession
+    bucket = BUCKET_MICROS if zone == "UTC" else ZONE_BUCKET_MICROS
+    # Reading finds a table even before the first window has closed.
+    spark.createDataFrame([], EMITTED).write.mode("ignore").partitionBy("report", "batch_id").parquet(_out(root))
 
-def _write_marker(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def _read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
-def incidents_of_step(lines: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Decoded incidents (valid time only) of a micro-batch of feed lines,
-    keeping the file each line came from."""
-    rows = decode_lines(lines, zone, keep=("file_name",))
-    return with_delay_minutes(rows.where(F.col("event_time").isNotNull()))
-
+    def stored(df: DataFrame, name: str, batch_id: int, *parts: str) -> DataFrame:
+        df.write.mode("overwrite").partitionBy(*parts).parquet(_slot(root, name, batch_id))
+        return spark.read.schema(df.schema).parquet(_slot(root, name, batch_id))
 
-_STEP_SCHEMA = T.StructType([T.StructField("step", T.StringType()),
-                             T.StructField("m_before", T.LongType())])
+    def earlier(schema, name: str, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(_slot(root, name, batch_id - 1))
 
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_lines(batch, zone, keep=tuple(c for c in batch.columns if c != "line"))
+        incidents = with_delay_minutes(decoded.where(F.col("event_time").isNotNull())).persist()
+        before = earlier(PROGRESS, "progress", batch_id)
+        own = incidents.groupBy("source").agg(F.max(F.unix_micros("event_time")).alias("latest"))
+        passed = [r.latest for r in stored(before.unionByName(own).groupBy("source").agg(
+            F.max("latest").alias("latest")), "progress", batch_id).collect()]  # a row per partition
+
+        buckets = bucket_partials(with_level(incidents, before, bucket), zone, ("level",), bucket).persist()
+        fresh = _union([report.windows(buckets) for report in reports.values()])
+        fresh = fresh.withColumn("score", F.col("score").cast(f"decimal(38,{fresh.schema['score'].dataType.scale})"))
+        keys = ["report", "window", "closes", "k1", "k2"]
+        closed = F.col("closes") <= (min(passed) if passed and len(passed) >= partitions else None)
+        still_open = earlier(fresh.schema.add("closed", "boolean"), "state", batch_id).where("not closed").drop("closed")
+        state = stored(still_open.unionByName(fresh).groupBy(*keys).agg(
+            *[F.sum(c).alias(c) for c in ("n", "total_minutes", "score")]).withColumn(
+            "closed", F.coalesce(closed, F.lit(False))), "state", batch_id, "closed").where("closed")
+        buckets.unpersist()
+        incidents.unpersist()
 
-def _steps_of_batch(spark: SparkSession, incidents: DataFrame, m_prev):
-    """Per file of the batch (files in name order), the greatest event time of
-    all earlier files, and the greatest event time after the batch, both in
-    microseconds.  One row per file: bounded by the files read per trigger."""
-    per_file = (incidents.groupBy("file_name")
-                .agg(F.max(F.unix_micros("event_time")).alias("m"))
-                .orderBy("file_name").collect())
-    running, rows = m_prev, []
-    for r in per_file:
-        rows.append((r.file_name, running))
-        running = r.m if running is None else max(running, r.m)
-    return spark.createDataFrame(rows, _STEP_SCHEMA), running
+        names = {r.report for r in state.select("report").distinct().collect()}
+        done = [report.format(state) for report in reports.values() if report.name in names]
+        if done:
+            (publish or emit)(_union(done), batch_id)
 
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("report", "batch_id").parquet(_out(root)))
 
-def _parse_marker(text: str | None) -> int | None:
-    return int(text) if text else None
+    query = (in_steps(lines).writeStream.foreachBatch(each_batch)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    drain(query, stop_after_batches)
+    return query
 
 
-def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], root: str,
-                    checkpoint: str, zone: str = "UTC", stop_after_batches: int | None = None):
-    """Drive incremental reports from one stream of feed lines.
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
 
-    ``root/<report>/state`` holds each report's open windows, ``root/<report>/out``
-    its emitted rows and ``root/_progress`` the greatest event time after each
-    batch.  Returns the streaming query after it finished (or was stopped).
-    """
-    spark = lines.sparkSession
-    written: set[int] = set()
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        incidents = incidents_of_step(batch, zone).persist()
-        m_prev = _parse_marker(_read_marker(spark, _progress_path(root, batch_id - 1)))
-        steps, m_new = _steps_of_batch(spark, incidents, m_prev)
-        # Reports are independent (own state, own output): their jobs are
-        # submitted from a thread each and run side by side on the cluster.
-        def apply(item):
-            key, report = item
-            report.step(incidents, steps, m_new, batch_id, os.path.join(root, key, "state"),
-                        os.path.join(root, key, "out"))
-
-        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-            list(pool.map(apply, reports.items()))
-        _write_marker(spark, _progress_path(root, batch_id), "" if m_new is None else str(m_new))
-        incidents.unpersist()
-        written.add(batch_id)
-        # State two batches back is no longer needed for a replay; remove it
-        # when this run wrote it.
-        if batch_id - 2 in written:
-            for key in reports:
-                _remove(spark, _state_path(os.path.join(root, key, "state"), batch_id - 2))
-            written.discard(batch_id - 2)
-
-    query = (lines.writeStream.foreachBatch(each_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _drain(query, stop_after_batches)
-    return query
+def _out(root: str) -> str:
+    return os.path.join(root, "out")
 
 
-def _progress_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, "_progress", f"batch={batch_id:012d}")
+def _slot(root: str, name: str, batch_id: int) -> str:
+    return os.path.join(root, name, f"slot={batch_id % 2}")
 
 
-def _drain(query, stop_after_batches: int | None) -> None:
-    if stop_after_batches is None:
-        query.awaitTermination()
-        return
-    while query.isActive:
+def drain(query, stop_after_batches: int | None = None) -> None:
+    """Wait for a query to finish, or stop it once it has run a number of
+    micro-batches (used to exercise restarts)."""
+    while stop_after_batches is not None and query.isActive:
         progress = query.lastProgress
         if progress is not None and progress["batchId"] >= stop_after_batches:
             query.stop()
@@ -282,8 +219,10 @@ def _drain(query, stop_after_batches: int | None) -> None:
 def read_emitted(spark: SparkSession, root: str, key: str, family: str) -> DataFrame:
     """Rows a report has emitted so far (each window once); none before the
     first window has closed."""
-    path = os.path.join(root, key, "out")
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], EMITTED[family])
-    return spark.read.schema(EMITTED[family]).parquet(path)
+    rows = spark.read.schema(EMITTED).parquet(_out(root))
+    return rows.where(F.col("report") == key).select(*VALUE_COLUMNS[family])
+
+
+def read_all_emitted(spark: SparkSession, root: str) -> DataFrame:
+    """``report, window_label, line, period_key`` of all windows emitted so far."""
+    return spark.read.schema(EMITTED).parquet(_out(root)).select("report", "window_label", "line", "period_key")

@@ -13,19 +13,22 @@ event time of all earlier steps.
 
 from __future__ import annotations
 
-import time
+import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tardy.functions.windows import period_key_cols
 from tardy.operators.decode import decode_lines, with_delay_minutes
-from tardy.plans.reports import PERIOD_KEY_BY_GRAIN, REPORTS
+from tardy.plans.reports import REPORTS
 from tardy.session import ensure_utc
 from tardy.sources.feed import stream_feed_files
-from tardy.sources.topics import CALENDAR_INPUT_TOPIC, topic_lines
-from tardy.streaming.incremental import IncrementalReport, read_emitted, run_incremental
+from tardy.sources.topics import CALENDAR_INPUT_TOPIC, profile_records, topic_lines
+from tardy.streaming.incremental import (IncrementalReport, drain, read_all_emitted, read_emitted,
+                                         run_incremental)
+
+PUBLISHED = "key binary, value binary, topic string, batch_id long"
 
 
 def start_to_folder(df: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
@@ -35,21 +38,6 @@ def start_to_folder(df: DataFrame, sink: str, checkpoint: str) -> StreamingQuery
             .trigger(availableNow=True).start())
 
 
-def drain(query: StreamingQuery, stop_after_batches: int | None = None) -> None:
-    """Wait for a query to finish, or stop it once it has run a number of
-    micro-batches (used to exercise restarts)."""
-    if stop_after_batches is None:
-        query.awaitTermination()
-        return
-    while query.isActive:
-        progress = query.lastProgress
-        if progress is not None and progress["batchId"] >= stop_after_batches:
-            query.stop()
-            break
-        time.sleep(0.05)
-    query.awaitTermination()
-
-
 def run_report_stream(spark: SparkSession, feed_root: str, name: str, root: str,
                       checkpoint: str, profile: str = "fixed", zone: str = "UTC",
                       week_rule: str = "iso", files_per_trigger: int = 1,
@@ -75,16 +63,42 @@ def run_all_reports_stream(spark: SparkSession, feed_root: str, root: str, check
     lines = stream_feed_files(spark, feed_root, glob, files_per_trigger)
     reports = {name: IncrementalReport(name, profile) for name in REPORTS}
     run_incremental(lines, reports, root, checkpoint, "UTC", stop_after_batches)
-    keys = period_key_cols(F.to_timestamp("window_label", "yyyy/MM/dd"))
-    parts = []
-    for name, report in reports.items():
-        key = [keys[PERIOD_KEY_BY_GRAIN[REPORTS[name][1]]].alias("period_key")] if profile == "calendar" else []
-        parts.append(read_emitted(spark, root, name, report.family).select(
-            F.lit(name).alias("report"), "window_label", "line", *key))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    emitted = read_all_emitted(spark, root)
+    return emitted if profile == "calendar" else emitted.drop("period_key")
+
+
+def run_topic_reports_stream(records: DataFrame, topic: str, partitions: int, profile: str, root: str,
+                             checkpoint: str, deliver: Callable[[DataFrame], None] | None = None) -> None:
+    """Stream an input topic through the seven reports of a profile and publish each
+    final line to its report's output topic.
+
+    ``records`` has the broker's columns, in order of offset from one micro-batch to
+    the next; ``partitions`` is how many the topic has, all of which must pass a
+    window before it closes.  ``deliver`` sends records to a broker, again if a
+    micro-batch is replayed.  Without it they are stored once, under
+    ``root/topics/topic=<name>``.
+    """
+    spark = records.sparkSession
+    ensure_utc(spark)
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        out = profile_records(rows, profile)
+        if deliver:
+            deliver(out)
+        else:
+            (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("topic", "batch_id")
+             .parquet(os.path.join(root, "topics")))
+
+    spark.createDataFrame([], PUBLISHED).write.mode("ignore").partitionBy("topic", "batch_id").parquet(
+        os.path.join(root, "topics"))
+    reports = {name: IncrementalReport(name, profile) for name in REPORTS}
+    run_incremental(topic_lines(records, topic), reports, root, checkpoint, partitions=partitions, publish=publish)
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """``topic, key, value`` of the records that a stream has stored under ``root``."""
+    return spark.read.schema(PUBLISHED).parquet(os.path.join(root, "topics")).select("topic", "key", "value")
 
 
 def run_normalize_stream(spark: SparkSession, feed_root: str, sink: str, checkpoint: str,
