@@ -12,7 +12,7 @@ feed files in order of arrival, or the records of a topic partition in order of
    to the windows that are still open;
 4. emit the windows that closed, once, and keep the others.
 
-State and progress alternate between two folders: a batch reads what the one before it
+All that a batch stores alternates between two folders: a batch reads what the one before it
 wrote and replaces what is older, so a replayed batch starts from the same state.  It
 also rewrites its own output.  A restart therefore neither loses nor repeats a window.
 The state has one row per open window and key, however long the stream runs.
@@ -86,20 +86,35 @@ class IncrementalReport:
             F.lit(self.name).alias("report"), "window", closes.alias("closes"), "k1", "k2",
             "n", "total_minutes", "score")
 
-    def format(self, closed: DataFrame) -> DataFrame:
-        """Report rows of closed windows."""
-        rows = closed.where(F.col("report") == self.name)
-        if self.family == "area":
-            stats = rows.select("window", F.col("k1").alias("area"),
-                                (F.col("total_minutes") / F.col("n")).alias("mean_minutes"))
-            out = format_area_report(stats, self.windowing)
-        elif self.family == "reason":
-            counts = rows.select("window", F.col("k1").alias("slot"), F.col("k2").alias("reason"), "n")
-            out = format_reason_report(counts, self.windowing, list_sep=LIST_SEPARATORS[self.profile])
-        else:
-            out = format_company_report(rows.select("window", F.col("k1").alias("company"), "score"), self.windowing)
-        key = period_key_cols(F.col("window.start"), self.zone)[PERIOD_KEY_BY_GRAIN[self.grain]]
-        return out.select(*VALUE_COLUMNS[self.family], key.alias("period_key"), F.lit(self.name).alias("report"))
+    @property
+    def layout(self) -> tuple:
+        """Reports of equal layout are formatted together."""
+        return self.family, self.profile, self.zone, self.grain == "week" and self.week_rule != "iso"
+
+
+def format_closed(closed: DataFrame, reports: list[IncrementalReport]) -> DataFrame:
+    """Report rows of closed windows."""
+    alike: dict[tuple, list[IncrementalReport]] = {}
+    for report in reports:
+        alike.setdefault(report.layout, []).append(report)
+    return _union([_format_alike(closed, some) for some in alike.values()])
+
+
+def _format_alike(closed: DataFrame, reports: list[IncrementalReport]) -> DataFrame:
+    first, name = reports[0], F.col("window.report")
+    window = F.struct("window.start", "window.end", "report").alias("window")
+    rows = closed.where(F.col("report").isin([r.name for r in reports]))
+    if first.family == "area":
+        out = format_area_report(rows.select(window, F.col("k1").alias("area"), (
+            F.col("total_minutes") / F.col("n")).alias("mean_minutes")), first.windowing)
+    elif first.family == "reason":
+        out = format_reason_report(rows.select(window, F.col("k1").alias("slot"), F.col("k2").alias("reason"), "n"),
+                                   first.windowing, list_sep=LIST_SEPARATORS[first.profile])
+    else:
+        out = format_company_report(rows.select(window, F.col("k1").alias("company"), "score"), first.windowing)
+    keys = period_key_cols(F.col("window.start"), first.zone)
+    key = F.coalesce(*[F.when(name == r.name, keys[PERIOD_KEY_BY_GRAIN[r.grain]]) for r in reports])
+    return out.select(*VALUE_COLUMNS[first.family], key.alias("period_key"), name.alias("report"))
 
 
 def in_steps(lines: DataFrame) -> DataFrame:
@@ -155,13 +170,16 @@ def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], roo
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_lines(batch, zone, keep=tuple(c for c in batch.columns if c != "line"))
-        incidents = with_delay_minutes(decoded.where(F.col("event_time").isNotNull())).persist()
+        # What is stored has a short plan, which Spark analyses anew for every report.
+        incidents = stored(with_delay_minutes(decoded.where(F.col("event_time").isNotNull())).drop(
+            "n_fields", "delay_text"), "incidents", batch_id)
         before = earlier(PROGRESS, "progress", batch_id)
         own = incidents.groupBy("source").agg(F.max(F.unix_micros("event_time")).alias("latest"))
         passed = [r.latest for r in stored(before.unionByName(own).groupBy("source").agg(
             F.max("latest").alias("latest")), "progress", batch_id).collect()]  # a row per partition
 
-        buckets = bucket_partials(with_level(incidents, before, bucket), zone, ("level",), bucket).persist()
+        buckets = stored(bucket_partials(with_level(incidents, before, bucket), zone, ("level",), bucket),
+                         "buckets", batch_id)
         fresh = _union([report.windows(buckets) for report in reports.values()])
         fresh = fresh.withColumn("score", F.col("score").cast(f"decimal(38,{fresh.schema['score'].dataType.scale})"))
         keys = ["report", "window", "closes", "k1", "k2"]
@@ -170,13 +188,10 @@ def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], roo
         state = stored(still_open.unionByName(fresh).groupBy(*keys).agg(
             *[F.sum(c).alias(c) for c in ("n", "total_minutes", "score")]).withColumn(
             "closed", F.coalesce(closed, F.lit(False))), "state", batch_id, "closed").where("closed")
-        buckets.unpersist()
-        incidents.unpersist()
 
         names = {r.report for r in state.select("report").distinct().collect()}
-        done = [report.format(state) for report in reports.values() if report.name in names]
-        if done:
-            (publish or emit)(_union(done), batch_id)
+        if names:
+            (publish or emit)(format_closed(state, [r for r in reports.values() if r.name in names]), batch_id)
 
     def emit(rows: DataFrame, batch_id: int) -> None:
         (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
