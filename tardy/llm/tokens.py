@@ -12,6 +12,13 @@ import numpy as np
 END_OF_TEXT = 1
 TEXTS_AT_ONCE = 200
 _LETTERS_AND_SIGNS = re.compile(rb"([a-z]+)([!-/:-@\[-`{-~]*)").fullmatch
+#: Only in lower case do these letters and a mark make one character (such as U+1E96).
+_JOINED_IN_LOWER_CASE = re.compile("[HJTWY][\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]").search
+
+
+def _needs_case(text: str) -> bool:
+    """Whether lower-casing A-Z first would change the ids: special tokens heed case, too."""
+    return "<|" in text or not text.isascii() and _JOINED_IN_LOWER_CASE(text) is not None
 
 
 class WordEncoder:
@@ -70,8 +77,7 @@ class WordEncoder:
         last = np.array([end], dtype="<u4").tobytes()
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             some = texts[at:at + TEXTS_AT_ONCE]
-            # Text with "<|" may hold special tokens, which heed case; it is encoded as it is.
-            split = [None if t and "<|" in t else
+            split = [None if t and _needs_case(t) else
                      (t or "").encode().lower().replace(b"\n", b" ").split(b" ") for t in some]
             if len(self.known) > self.memory:
                 self.known.clear()
