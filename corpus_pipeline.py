@@ -7,6 +7,7 @@ for the last, returns the documents that stay, with all their columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tardy.llm import queries
 from tardy.llm.language import UNKNOWN, identify, learn
@@ -21,14 +22,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop all near-duplicates but the one with the smallest id."""
-    return without_ids(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """Drop all near-duplicates but one with the smallest id, or any if none has an id."""
+    rows = numbered(docs)
+    ids = rows.select("row", "doc.doc_id")
+    groups = near_duplicates(rows.select("row", "doc.text"), "row").join(ids, "row").groupBy("component_id")
+    kept = groups.agg(F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("row"))
+    return without_rows(rows, ids.join(kept, "row", "left_anti"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = queries.benchmark_hits(docs, queries.table(spark, folder, "benchmark"))
-    return without_ids(docs, found.where("n_hit > 0"))
+    rows = numbered(docs)
+    found = queries.benchmark_hits(rows.select(F.col("row").alias("doc_id"), "doc.text"),
+                                   queries.table(spark, folder, "benchmark"))
+    return without_rows(rows, found.where("n_hit > 0").select(F.col("doc_id").alias("row")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,10 +43,18 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return queries.packed_documents(docs)
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents not in ``dropped``, which Spark broadcasts if it is small."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped-documents"), "doc_id", "left_anti").select(
-        docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each document as ``doc``, with a ``row`` number that tells it from others of the same or no id.
+
+    Stored, as the numbers could differ each time they are made.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")),
+                  "numbered-documents")
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose ``row`` isn't in ``dropped``, which Spark broadcasts if it is small."""
+    return rows.join(stored(dropped, "dropped-documents"), "row", "left_anti").select("doc.*")
 
 
 STAGES = [

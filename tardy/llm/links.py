@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tardy.llm.store import stored
+
 
 def spanning_links(size: int, left: np.ndarray, right: np.ndarray,
                    root: np.ndarray | None = None) -> np.ndarray:
@@ -44,6 +46,17 @@ def components(links: DataFrame) -> DataFrame:
             .union(stars.select("b", "b")).distinct())
 
 
+def over_components(items: DataFrame, links: DataFrame, *found: Column) -> DataFrame:
+    """Add to every item the aggregates ``found`` over all items that ``links`` connect it with.
+
+    ``items`` have an ``id`` (long) that is neither null nor repeated.
+    """
+    grouped = stored(items.join(components(links), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")), "grouped-items")
+    # Read back, the aggregates are shuffled anew, so that Spark can split a large group.
+    return grouped.join(stored(grouped.groupBy("component").agg(*found), "groups"), "component").drop("component")
+
+
 def _smaller_first(links: DataFrame) -> DataFrame:
     """Distinct links from the larger ``a`` to the smaller ``b``."""
     return links.where("a != b").select(

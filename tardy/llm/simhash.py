@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tardy.llm.links import components, spanning_links
+from tardy.llm.links import over_components, spanning_links
 from tardy.llm.store import stored, without
 
 BITS, SEED, PAIRS_AT_ONCE = 64, 42, 2_000_000
@@ -92,8 +92,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns the id, ``fingerprint`` (16 hexadecimal digits) and ``component_id``
     (smallest id reachable), a row per input row.  Null and empty texts share
-    fingerprint zero.  Rows with equal ids link like others; a null id is never a
-    ``component_id`` unless it links with nothing else.
+    fingerprint zero.  Rows with equal or null ids link like others; only a group
+    without any id has a null ``component_id``.
     """
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, _code long"
 
@@ -103,10 +103,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=["id", "code"])
 
     coded = stored(without(docs.select(id_col, text_col), "_code").mapInArrow(codes, schema), "fingerprints")
-    distinct = stored(coded.groupBy("_code").agg(F.min(id_col).cast("long").alias("id")), "distinct-fingerprints")
-    linked = components(_links(distinct, distance, tree_codes))
-    groups = stored(distinct.join(linked, "id", "left").select(
-        "_code", F.coalesce("component", "id").alias("component_id")), "fingerprint-groups")
+    # Fingerprints link by a number of their own, as all rows of one may lack an id.
+    distinct = stored(coded.groupBy("_code").agg(F.min(id_col).cast("long").alias("first")).withColumn(
+        "id", F.monotonically_increasing_id()), "distinct-fingerprints")
+    groups = stored(over_components(distinct, _links(distinct, distance, tree_codes), F.min("first").alias(
+        "component_id")).select("_code", "component_id"), "fingerprint-groups")
     return coded.join(groups, "_code").select(
         id_col, F.lpad(F.lower(F.hex("_code")), 16, "0").alias("fingerprint"), "component_id")
 
@@ -116,7 +117,7 @@ def _links(distinct: DataFrame, distance: int, tree_codes: int) -> DataFrame:
     cuts = [BITS * n // bands for n in range(bands + 1)]
     band = F.array(*[F.struct(F.lit(n).alias("band"), F.shiftrightunsigned("_code", low).bitwiseAND(
         F.lit((1 << high - low) - 1)).alias("value")) for n, (low, high) in enumerate(zip(cuts, cuts[1:]))])
-    shards = distinct.where("id is not null").select("id", "_code", F.explode(band).alias("shard"))
+    shards = distinct.select("id", "_code", F.explode(band).alias("shard"))
     large = stored(shards.groupBy("shard").agg(F.ceil(F.count("*") / tree_codes).cast("int").alias("parts"))
                    .where("parts > 1"), "large-shards")
     part = F.pmod(F.xxhash64("_code"), "parts").cast("int")
