@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tardy.llm.links import components, spanning_links
+from tardy.llm.links import over_components, spanning_links
 from tardy.llm.store import stored, without
 
 ROUNDING = 1e-12
@@ -31,41 +31,49 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id
     left of each vector, and drops pairs that can't reach the threshold.
 
     Adds ``n_links`` (other vectors linked directly), ``component_id`` (smallest
-    id reachable) and ``kept`` (whether that is the row's own id), replacing
-    columns of those names.  Equal vectors are compared once and counted each.
-    Rows with a null label, or a vector that is null, empty, zero or not finite,
-    link with nothing, nor do vectors of different lengths.  Ids should be unique;
-    rows with a null id count as links and get null if they link with no other.
+    id reachable) and ``kept`` (true for one row of each group, which has that id),
+    replacing columns of those names.  Equal vectors are compared once and counted
+    each.  Rows with a null label, or a vector that is null, empty, zero or not
+    finite, link with nothing, nor do vectors of different lengths.  Rows with equal
+    or null ids link like others; only a group without any id has a null
+    ``component_id``.
     """
-    rows = without(rows, "n_links", "component_id", "kept", "_kind", "_key")
+    rows = without(rows, "n_links", "component_id", "kept", "_kind", "_key", "_row")
     values, no_null = F.col(vector_col), F.lit(False)
     usable = F.col(label_col).isNotNull() & F.forall(values, _finite) & F.exists(
         values, lambda x: F.coalesce(x != 0, no_null))
     kind = F.when(usable, F.concat(F.size(values).cast("string"), F.lit(":"), F.col(label_col).cast("string")))
-    rows = rows.withColumn("_kind", kind)
+    rows = stored(rows.withColumns({"_kind": kind, "_row": F.monotonically_increasing_id()}), "numbered-vectors")
 
     # Copies meet by a hash and the vector itself; Spark may split a frequent one.
     key = F.xxhash64("_kind", vector_col)
     distinct = stored(rows.where("_kind is not null").groupBy("_kind", vector_col).agg(
-        F.min(id_col).cast("long").alias("_first"), F.count("*").alias("_copies")), "vectors")
+        F.min(id_col).cast("long").alias("_first"), _row_of_least(id_col).alias("_kept"),
+        F.count("*").alias("_copies")).withColumn("_id", F.monotonically_increasing_id()), "vectors")
     found = _compare_all(distinct, vector_col, threshold, tile_rows, sample_rows)
-    linked = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    groups = over_components(
+        distinct.select(F.col("_id").alias("id"), "_first", "_kept"),
+        found.select(F.col("id").alias("a"), F.col("root").alias("b")),
+        F.min("_first").alias("_component"), _row_of_least("_first", "_kept").alias("_chosen"))
     result = stored(
-        distinct.join(found.groupBy(F.col("id").alias("_first")).agg(F.sum("links").alias("_links")),
-                      "_first", "left")
-        .join(linked.select(F.col("id").alias("_first"), "component"), "_first", "left")
-        .select("_kind", vector_col, key.alias("_key"), F.coalesce("component", "_first").alias("_component"),
+        distinct.join(found.groupBy(F.col("id").alias("_id")).agg(F.sum("links").alias("_links")), "_id", "left")
+        .join(groups.select(F.col("id").alias("_id"), "_component", "_chosen"), "_id")
+        .select("_kind", vector_col, key.alias("_key"), "_component", "_chosen",
                 (F.col("_copies") - 1 + F.coalesce("_links", F.lit(0))).alias("_links")), "vector-links")
-    own = F.col(id_col).cast("long")
     same = (F.col("l._key") == F.col("r._key")) & (F.col("l._kind") == F.col("r._kind")) & (
         F.col(f"l.`{vector_col}`") == F.col(f"r.`{vector_col}`"))
     component = F.coalesce("r._component", F.col(f"l.`{id_col}`").cast("long"))
     return (rows.withColumn("_key", F.when(F.col("_kind").isNotNull(), key)).alias("l")
             .join(result.alias("r"), same, "left")
             .select("l.*", F.coalesce("r._links", F.lit(0)).cast("long").alias("n_links"),
-                    component.alias("component_id"))
-            .withColumn("kept", F.coalesce(own == F.col("component_id"), F.lit(False)))
-            .drop("_kind", "_key"))
+                    component.alias("component_id"),
+                    F.coalesce(F.col("l._row") == F.col("r._chosen"), F.lit(True)).alias("kept"))
+            .drop("_kind", "_key", "_row"))
+
+
+def _row_of_least(id_col: str, row_col: str = "_row") -> Column:
+    """A row with the smallest id, or any if none has an id."""
+    return F.coalesce(F.min_by(row_col, id_col), F.min(row_col))
 
 
 def _finite(x: Column) -> Column:
@@ -107,7 +115,7 @@ def _compare_all(vectors: DataFrame, vector_col: str, threshold: float, tile_row
                 [*batch.columns[:3], cell, pa.array([row.tobytes() for row in turned], pa.binary())],
                 names=["kind", "id", "copies", "cell", "coords"])
 
-    turned = stored(vectors.select("_kind", "_first", "_copies", vector_col).mapInArrow(
+    turned = stored(vectors.select("_kind", "_id", "_copies", vector_col).mapInArrow(
         turn, "kind string, id long, copies long, cell int, coords binary"), "turned-vectors")
 
     along = Window.partitionBy("kind").orderBy("cell").rangeBetween
@@ -118,7 +126,7 @@ def _compare_all(vectors: DataFrame, vector_col: str, threshold: float, tile_row
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
         row = group.iloc[:1][["kind", "cell", "part", "own", "next", "previous"]].copy()
-        row["ids"], row["copies"] = (group[c].fillna(-1).to_numpy("int64").tobytes() for c in ("id", "copies"))
+        row["ids"], row["copies"] = (group[c].to_numpy("int64").tobytes() for c in ("id", "copies"))
         row["coords"] = b"".join(group["coords"])
         return row
 

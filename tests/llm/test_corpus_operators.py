@@ -112,6 +112,16 @@ def test_vectors_of_equal_label_link_by_cosine(spark):
     assert link_vectors(frame.where("false")).count() == 0
 
 
+def test_vectors_without_an_id_join_no_groups_and_leave_one_row_each(spark):
+    x, y, z, u = np.eye(4).tolist()
+    near = lambda v, w: (np.array(v) + 0.3 * np.array(w)).tolist()
+    rows = [(5, x), (None, near(x, y)), (4, x), (7, y), (None, near(y, z)), (None, z), (None, z), (None, near(z, u)), (9, u), (9, u), (None, None)]
+    got = link_vectors(spark.createDataFrame([(*r, 0) for r in rows], "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(((r.vec_id, r.n_links, r.component_id, r.kept) for r in got), key=str) == sorted([
+        (5, 2, 4, False), (None, 2, 4, False), (4, 2, 4, True), (7, 1, 7, True), (None, 1, 7, False), (None, 2, None, True),
+        (None, 2, None, False), (None, 2, None, False), (9, 1, 9, True), (9, 1, 9, False), (None, 0, None, True)], key=str)
+
+
 def plain_fingerprint(value):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), value or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
