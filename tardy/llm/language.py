@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN, LONGEST, SMOOTH = "und", 4, 0.5
@@ -91,16 +91,16 @@ class LanguageModel:
 
 
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-          sample_docs: int = 2_000, words_per_language: int = 20_000) -> LanguageModel:
+          sample_docs: int = 2_000) -> LanguageModel:
     """Fit a model on labelled texts.
 
-    About ``sample_docs`` texts per language, chosen by a hash of their ids, and the
-    ``words_per_language`` most frequent words of each bound the model.  Rows without
-    text or language are ignored.
+    About ``sample_docs`` texts per language, chosen by a hash of their ids and texts,
+    bound the model, which keeps all their words.  Rows without text or language are
+    ignored.
     """
     labelled = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
-        F.pmod(F.xxhash64(id_col), F.lit(1 << 30)).alias("draw"))
+        F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 30)).alias("draw"))
     sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
         return LanguageModel({})
@@ -116,10 +116,8 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
 
     counted = labelled.where(F.col("draw") < share[F.col("lang")] * (1 << 30)).select("lang", "text").mapInArrow(
         count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     counts: dict[str, dict[str, int]] = {row[0]: {} for row in sizes}
-    for lang, word, n in counted.withColumn("rank", rank).where(
-            F.col("rank") <= words_per_language).select("lang", "word", "n").collect():
+    for lang, word, n in counted.collect():
         counts[lang][word] = n
     return LanguageModel(counts)
 

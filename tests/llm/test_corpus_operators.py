@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -225,6 +226,13 @@ def test_language_of_known_and_unseen_words(spark):
     assert LanguageModel({}).predict("aba") == ("und", 0.0)
 
 
+def test_language_model_keeps_rare_words(spark):
+    words = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefgh", repeat=5), 25_000)]
+    rows = [(None, " ".join(words[n::50]), "xx") for n in range(50)]
+    model = learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert set(words) == set(model.tables[0].place)
+
+
 @pytest.mark.parametrize("block_bytes", [10, 64, 1 << 20])
 def test_documents_are_stitched_across_blocks(spark, tmp_path, block_bytes):
     files = {"a": [[5] * 40, [], [7], [1, 2, 3], [4] * 9], "b": [[], [3]], "c": [[8] * 70]}
