@@ -10,15 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.llm import queries
-from tardy.llm.language import UNKNOWN, identify, learn
+from tardy.llm.language import UNKNOWN, LanguageModel, identify, learn
 from tardy.llm.simhash import near_duplicates
 from tardy.llm.store import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: without text, letters or a clear winner."""
-    found = identify(docs.select("*", docs["text"].alias("_text")), learn(docs), "_text")
-    return found.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= 0.5)).select(docs.columns)
+    """Drop documents without letters, which have no language.
+
+    Short texts stay even if two languages fit them about equally.  Without any label,
+    all texts with letters count as one unnamed language.
+    """
+    model = learn(docs)
+    if not model.languages:
+        model = LanguageModel({"": {}})
+    found = identify(docs.select("*", docs["text"].alias("_text")), model, "_text")
+    return found.where(found["lang_pred"] != UNKNOWN).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

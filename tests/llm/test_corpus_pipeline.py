@@ -28,6 +28,15 @@ def kept(docs):
     return sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
 
 
+@pytest.mark.parametrize("languages", [["xx", "yy", "zz"], [None] * 3])
+def test_all_texts_with_letters_have_a_language(spark, languages):
+    rows = [(n, "same words", x) for n, x in enumerate(languages)] + [
+        (None, "new", None), *[(n, t, languages[0]) for n, t in ((4, "12 ?"), (5, ""), (6, None))]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = kept(corpus_pipeline.keep_known_languages(spark, docs, ""))
+    assert got == sorted([(0, "same words"), (1, "same words"), (2, "same words"), (None, "new")], key=str)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, texts):
     a, b, c, d, e, *_ = texts
     rows = [(None, a), (None, a), (5, b), (5, b), (5, b), (7, c), (7, d), (3, d), (None, d), (9, e), (8, e)]
