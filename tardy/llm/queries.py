@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardy.llm.collocations import mine_phrases
+from tardy.llm.credentials import FORMS, find_secrets
 from tardy.llm.language import identify, learn
 from tardy.llm.packing import pack
 from tardy.llm.phrases import build_index, find_items
+from tardy.llm.repeats import with_runs
 from tardy.llm.scoring import score_texts
 from tardy.llm.shards import assign_shards
 from tardy.llm.simhash import near_duplicates
@@ -109,3 +112,35 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = learn(docs.where(id_remainder(4) != 2))
     return identify(docs.select("doc_id", "text", (id_remainder(4) == 2).alias("held_out")), model).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def mine_document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return mine_phrases(table(spark, folder, "documents"))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in each document, with checksums of all runs and of what is left."""
+    runs = with_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", *[
+        run[name].cast("string") for name in ("start", "length", "period")]), F.lit("\n")))
+    found = runs.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+                        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+    return found.select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: how many of each known form, and where all of them are."""
+    found = find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[of_kind(kind) for kind in FORMS],
+                        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "random")).cast("binary"), 256).alias(
+                            "base_sha256"), listed(F.col("secrets")).alias("spans"))
