@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -15,7 +14,15 @@ from pyspark.sql import functions as F
 
 UNKNOWN, LONGEST, SMOOTH = "und", 4, 0.5
 WORDS_KEPT, WORDS_AT_ONCE = 400_000, 50_000
-_WORDS = re.compile(r"[^\W\d_]+").findall
+_SIGNS = re.compile(r"[^\W\d_]+").findall
+
+
+def letters_of(text: str) -> list[str]:
+    """Runs of letters, lower-cased.  Fractions, exponents and other number signs are no letters."""
+    found = _SIGNS(text.lower())
+    if text.isascii() or all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -76,7 +83,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood."""
-        words = _WORDS((text or "").lower())
+        words = letters_of(text or "")
         if not words or not self.languages:
             return UNKNOWN, 0.0
         total = np.zeros(len(self.languages))
@@ -109,7 +116,7 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = Counter((lang, w) for lang, text in zip(*(c.to_pylist() for c in batch.columns))
-                            for w in _WORDS(text.lower()))
+                            for w in letters_of(text))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in found], pa.string()), pa.array([k[1] for k in found], pa.string()),
                  pa.array(found.values(), pa.int64())], names=["lang", "word", "n"])

@@ -15,20 +15,22 @@ from tardy.llm.links import over_components, spanning_links
 from tardy.llm.store import stored, without
 
 ROUNDING = 1e-12
-TILE = "kind string, cell int, part int, own int, next int, previous int, ids binary, copies binary, coords binary"
+TILE_ROWS = 1024
+BLOCK = "kind string, cell int, part int, own int, next int, previous int, ids binary, copies binary, coords binary"
 
 
 def link_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id",
                  vector_col: str = "embedding", label_col: str = "label",
-                 tile_rows: int = 1024, sample_rows: int = 10_000) -> DataFrame:
+                 block_rows: int = 4096, sample_rows: int = 10_000) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``threshold``.
 
     Vectors are turned to their principal axes, the widest first; the axes come
     from at most ``sample_rows`` vectors and affect only speed.  Linked vectors lie
-    close on the first axis, so a label is cut along it into cells and tiles, and
-    only tiles of the same or the next cell meet.  A pair of tiles adds up the
-    products of the leading axes first, bounds the rest by the norms of what is
-    left of each vector, and drops pairs that can't reach the threshold.
+    close on the first axis, so a label is cut along it into cells and blocks of about
+    ``block_rows`` vectors, and only blocks of the same or the next cell meet.  A pair of
+    blocks is compared tile by tile: it adds up the products of the leading axes first,
+    bounds the rest by the norms of what is left of each vector, and drops pairs that
+    can't reach the threshold.  A vector is sent once for each block that its own meets.
 
     Adds ``n_links`` (other vectors linked directly), ``component_id`` (smallest
     id reachable) and ``kept`` (true for one row of each group, which has that id),
@@ -50,7 +52,7 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id
     distinct = stored(rows.where("_kind is not null").groupBy("_kind", vector_col).agg(
         F.min(id_col).cast("long").alias("_first"), _row_of_least(id_col).alias("_kept"),
         F.count("*").alias("_copies")).withColumn("_id", F.monotonically_increasing_id()), "vectors")
-    found = _compare_all(distinct, vector_col, threshold, tile_rows, sample_rows)
+    found = _compare_all(distinct, vector_col, threshold, block_rows, sample_rows)
     groups = over_components(
         distinct.select(F.col("_id").alias("id"), "_first", "_kept"),
         found.select(F.col("id").alias("a"), F.col("root").alias("b")),
@@ -101,9 +103,9 @@ def _axes(vectors: DataFrame, vector_col: str, sample_rows: int) -> np.ndarray:
     return np.linalg.eigh(unit.T @ unit)[1][:, ::-1]
 
 
-def _compare_all(vectors: DataFrame, vector_col: str, threshold: float, tile_rows: int,
+def _compare_all(vectors: DataFrame, vector_col: str, threshold: float, block_rows: int,
                  sample_rows: int) -> DataFrame:
-    """``id, root, links`` for each pair of tiles: an item, the smallest item that the
+    """``id, root, links`` for each pair of blocks: an item, the smallest item that the
     pair's links lead to, and the number of vectors linked."""
     axes, reach = _axes(vectors, vector_col, sample_rows), sqrt(max(0, 2 - 2 * threshold)) + ROUNDING
 
@@ -119,7 +121,7 @@ def _compare_all(vectors: DataFrame, vector_col: str, threshold: float, tile_row
         turn, "kind string, id long, copies long, cell int, coords binary"), "turned-vectors")
 
     along = Window.partitionBy("kind").orderBy("cell").rangeBetween
-    parts = F.ceil(F.count("*") / tile_rows).cast("int")
+    parts = F.ceil(F.count("*") / block_rows).cast("int")
     cells = stored(turned.groupBy("kind", "cell").agg(parts.alias("own")).select(
         "*", *[F.coalesce(F.sum("own").over(along(n, n)), F.lit(0)).cast("int").alias(name)
                for n, name in ((1, "next"), (-1, "previous"))]), "vector-cells")
@@ -130,10 +132,10 @@ def _compare_all(vectors: DataFrame, vector_col: str, threshold: float, tile_row
         row["coords"] = b"".join(group["coords"])
         return row
 
-    tiles = turned.join(cells, ["kind", "cell"]).withColumn(
-        "part", F.pmod(F.xxhash64("coords"), "own").cast("int")).groupBy(
-        "kind", "cell", "part").applyInPandas(gather, TILE)
-    # One copy of a tile for each pair that it is part of; no task gets a whole label.
+    blocks = turned.join(cells, ["kind", "cell"]).withColumn(
+        "part", F.pmod(F.xxhash64("id"), "own").cast("int")).groupBy(
+        "kind", "cell", "part").applyInPandas(gather, BLOCK)
+    # One copy of a block for each pair that it is part of; no task gets a whole label.
     numbers = lambda n: F.when(F.col(n) > 0, F.sequence(F.lit(0), F.col(n) - 1)).otherwise(
         F.array().cast("array<int>"))
     pair = lambda cell, first, to, second: F.struct(
@@ -143,25 +145,29 @@ def _compare_all(vectors: DataFrame, vector_col: str, threshold: float, tile_row
         F.transform(numbers("own"), lambda q: pair(cell, F.least(part, q), cell, F.greatest(part, q))),
         F.transform(numbers("next"), lambda q: pair(cell, part, cell + 1, q)),
         F.transform(numbers("previous"), lambda q: pair(cell - 1, q, cell, part)))
-    return stored(tiles.withColumn("pair", F.explode(pairs)).groupBy("kind", "pair").applyInPandas(
-        lambda group: compare_tiles(group, threshold, len(axes)), "id long, root long, links long"), "links")
-
-
-def compare_tiles(group: pd.DataFrame, threshold: float, width: int) -> pd.DataFrame:
-    """Links within one tile, or between two."""
-    sides = [(np.frombuffer(row.ids, "int64"), np.frombuffer(row.copies, "int64"),
-              np.frombuffer(row.coords).reshape(-1, width)) for row in group.itertuples()]
-    (ids, copies, left), (_, _, right) = sides[0], sides[-1]
-    i, j = close_pairs(left, right, threshold, same=len(sides) == 1)
-    if len(sides) == 2:
-        j = j + len(ids)
-        ids, copies = (np.concatenate([sides[0][k], sides[1][k]]) for k in (0, 1))
-    links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+    same = (F.col("pair.cell") == F.col("pair.to")) & (F.col("pair.first") == F.col("pair.second"))
+    return stored(blocks.withColumn("pair", F.explode(pairs)).withColumn("same", same).groupBy("kind", "pair").applyInPandas(
+        lambda group: compare_blocks(group, threshold, len(axes)), "id long, root long, links long"), "links")
+
+
+def compare_blocks(group: pd.DataFrame, threshold: float, width: int) -> pd.DataFrame:
+    """Links within one block (``same``), or between two, of which one may be empty."""
+    same = bool(group["same"].iloc[0])
+    if len(group) == 1 and not same:
+        return pd.DataFrame({"id": [], "root": [], "links": []}, dtype="int64")
+    sides = [np.frombuffer(coords).reshape(-1, width) for coords in group["coords"]]
+    ids, copies = (np.frombuffer(b"".join(group[name]), "int64") for name in ("ids", "copies"))
     order = np.argsort(ids, kind="stable")  # so that the smallest index is the smallest id
-    place = np.argsort(order)
-    root = ids[order][spanning_links(len(ids), place[i], place[j])[place]]
+    place, shift = np.argsort(order), 0 if same else len(sides[0])
+    links, root = np.zeros(len(ids)), np.arange(len(ids))
+    for a in range(0, len(sides[0]), TILE_ROWS):
+        for b in range(a if same else 0, len(sides[-1]), TILE_ROWS):
+            i, j = close_pairs(sides[0][a:a + TILE_ROWS], sides[-1][b:b + TILE_ROWS], threshold, same and a == b)
+            i, j = i + a, j + b + shift
+            links += np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+            root = spanning_links(len(ids), place[i], place[j], root)
     found = links > 0
-    return pd.DataFrame({"id": ids[found], "root": root[found], "links": links[found].astype("int64")})
+    return pd.DataFrame({"id": ids[found], "root": ids[order][root[place]][found], "links": links[found].astype("int64")})
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float,

@@ -106,13 +106,22 @@ def test_vectors_of_equal_label_link_by_cosine(spark):
     np.fill_diagonal(near, False)
     component = smallest([r[0] for r in rows], lambda i, j: near[i, j])
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int").withColumn("KEPT", F.lit(1))
-    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(frame, tile_rows=16).collect()}
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(frame, block_rows=16).collect()}
     assert near.any()
     assert got == {r[0]: (int(n), c, c == r[0]) for r, n, c in zip(rows, near.sum(axis=1), component)} | {
         r[0]: (0, r[0], True) for r in odd}
     assert link_vectors(frame.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("block_rows", [4096, 100])
+def test_scaled_copies_count_once_each(spark, block_rows):
+    base = [[1.0, 2.0, -3.0], [1.0, -2.0, 3.0]]
+    rows = [(n, [x * (1 + n) for x in base[n % 2]], "a") for n in range(2000)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"), block_rows=block_rows)
+    assert {tuple(r) for r in got.select(F.expr("vec_id % 2"), "n_links", "component_id").distinct().collect()} == {
+        (0, 999, 0), (1, 999, 1)}
+
+
 def test_vectors_without_an_id_join_no_groups_and_leave_one_row_each(spark):
     x, y, z, u = np.eye(4).tolist()
     near = lambda v, w: (np.array(v) + 0.3 * np.array(w)).tolist()
@@ -226,6 +235,35 @@ def test_language_of_known_and_unseen_words(spark):
     assert LanguageModel({}).predict("aba") == ("und", 0.0)
 
 
+def test_language_scores_equal_plain_sums(spark):
+    """Every word's log frequency, or that of its longest known n-grams, by plain loops."""
+    texts = {"xx": [text(40) for _ in range(5)], "yy": [text(40).replace("a", "u") for _ in range(5)]}
+    rows = [(n, t, lang) for lang in texts for n, t in enumerate(texts[lang])]
+    model = learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    tables = []
+    for n in range(5, 0, -1):
+        pieces = lambda w, n=n: [w] if n == 5 else list(w) if n == 1 else [f" {w} "[i:i + n] for i in range(len(w) + 3 - n)]
+        tables.append((pieces, [Counter(p for t in texts[lang] for w in t.split() for p in pieces(w)) for lang in texts]))
+    for sample in [text(3), "unseen wordz", "aeo", "zzz qqq", text(30) + " ust"]:
+        total = [0.0, 0.0]
+        for word in sample.split():
+            for pieces, counts in tables:
+                known = [p for p in pieces(word) if any(c[p] for c in counts)]
+                if known:
+                    for n, own in enumerate(counts):
+                        size = sum(own.values()) + 0.5 * len(set(counts[0]) | set(counts[1])) + 0.5
+                        total[n] += sum(math.log((own[p] + 0.5) / size) for p in known) / len(known)
+                    break
+        lang, score = model.predict(sample)
+        assert score == pytest.approx(1 / (1 + math.exp(-abs(total[0] - total[1]))))
+        assert total[0] == total[1] or lang == ["xx", "yy"][total[1] > total[0]]
+
+
+@pytest.mark.parametrize("signs", ["½", "² ①", "Ⅷ 12", "_", "", None])
+def test_number_signs_are_no_letters(signs):
+    assert LanguageModel({"xx": {"a": 1}}).predict(signs) == ("und", 0.0)
+
+
 def test_language_model_keeps_rare_words(spark):
     words = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefgh", repeat=5), 25_000)]
     rows = [(None, " ".join(words[n::50]), "xx") for n in range(50)]

@@ -37,6 +37,32 @@ def test_all_texts_with_letters_have_a_language(spark, languages):
     assert got == sorted([(0, "same words"), (1, "same words"), (2, "same words"), (None, "new")], key=str)
 
 
+def test_found_languages_fill_gaps_and_choose_documents(spark, texts):
+    other = [t.translate(str.maketrans("aeinorst", "ubcdfghk")) for t in texts]
+    rows = [(n, t, lang, 1.5, "kept", "x") for lang, some in (("xx", texts), ("yy", other)) for n, t in enumerate(some)]
+    rows += [(90, texts[0], None, 2.5, "kept", None), (91, other[0], None, None, None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string, _text string")
+    got = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert got.schema.names == docs.schema.names
+    full = {90: "xx", 91: "yy"}
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(*r[:2], r[2] or full[r[0]], *r[3:]) for r in rows], key=str)
+    chosen = corpus_pipeline.keep_known_languages(spark, docs, "", languages=["yy"])
+    assert {r.lang for r in chosen.collect()} == {"yy"} and chosen.count() == 9
+
+
+def test_a_whole_run_packs_what_every_stage_keeps(spark, texts, tmp_path):
+    a, b, c, d, *_ = texts
+    passage = " ".join(d.split()[20:40])
+    rows = [(1, a), (2, a), (3, b), (4, "12 ?"), (5, None), (6, f"{c} {passage}")]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("x", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {p.doc_id for p in pieces} == {1, 3}
+    for doc_id in (1, 3):
+        own = [p for p in pieces if p.doc_id == doc_id]
+        assert sum(p.length for p in own) == own[0].doc_tokens
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, texts):
     a, b, c, d, e, *_ = texts
     rows = [(None, a), (None, a), (5, b), (5, b), (5, b), (7, c), (7, d), (3, d), (None, d), (9, e), (8, e)]
