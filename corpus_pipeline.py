@@ -6,6 +6,8 @@ for the last, returns the documents that stay, with all their columns.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,25 @@ from tardy.llm.simhash import near_duplicates
 from tardy.llm.store import stored
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, which have no language.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str,
+                         languages: Collection[str] | None = None) -> DataFrame:
+    """Find each document's language, and drop those without letters, which have none.
 
-    Short texts stay even if two languages fit them about equally.  Without any label,
-    all texts with letters count as one unnamed language.
+    Documents whose ``lang`` is null get the language found; labels that are there stay.
+    ``languages`` keeps only texts found to be in one of these.  Short texts stay even if two
+    languages fit them about equally.  Without any label, all texts with letters count as
+    one unnamed language, and null labels stay null.
     """
     model = learn(docs)
-    if not model.languages:
+    named = bool(model.languages)
+    if not named:
         model = LanguageModel({"": {}})
-    found = identify(docs.select("*", docs["text"].alias("_text")), model, "_text")
-    return found.where(found["lang_pred"] != UNKNOWN).select(docs.columns)
+    # In a field of their own, the documents' columns can't clash with what is found.
+    found = identify(docs.select(F.struct("*").alias("doc"), "text"), model).where(F.col("lang_pred") != UNKNOWN)
+    if languages is not None:
+        found = found.where(F.col("lang_pred").isin(*languages))
+    lang = F.coalesce("doc.lang", F.when(F.lit(named), F.col("lang_pred"))).cast(docs.schema["lang"].dataType)
+    return found.select(*[lang.alias(c) if c == "lang" else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
