@@ -2,9 +2,10 @@
 
 ``data_dir`` holds ``incident_lines.parquet`` (the feed, one row per physical
 line), ``topic_records.parquet``, ``json_incidents.parquet`` and
-``partials.parquet``.  Jobs that must store output write to a fresh folder
-under the session's shared work folder (``spark.checkpoint.dir``) and return
-what they stored.
+``partials.parquet``.  Jobs that store output return what they stored.  With
+``output`` they replace what an earlier run stored there, all at once when they are
+done; without it they write to a new folder under the session's shared work folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from tardy.session import ensure_utc, fresh_dir
 from tardy.sources import json_codec, topics
 from tardy.sources.feed import read_feed_files, read_feed_table
 from tardy.sources.report_files import save_report, save_report_lines, save_reports_by_name
+from tardy.sources.versions import current_output, new_output
 
 AREA_COLUMNS = ("window_label", "means", "line")
 REASON_COLUMNS = ("window_label", "am", "pm", "line")
@@ -134,12 +136,12 @@ def period_keys(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFr
                        *[col.alias(name) for name, col in keys.items()])
 
 
-def quarantine_incident_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_incident_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rejected lines with their reason, stored as a quarantine table."""
     rows = quarantine_reasons(feed_lines(spark, data_dir))
-    out = fresh_dir(spark, "quarantine")
-    rows.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    with new_output(spark, "quarantine", output) as out:
+        rows.write.mode("overwrite").parquet(out)
+        return spark.read.parquet(out)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,107 +196,110 @@ def merge_partials(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def _report(spark: SparkSession, data_dir: str, name: str, profile: str = "fixed",
-            zone: str = "UTC", week_rule: str = "iso") -> DataFrame:
+            zone: str = "UTC", week_rule: str = "iso", output: str | None = None) -> DataFrame:
     family = R.REPORTS[name][0]
     columns = {"area": AREA_COLUMNS, "reason": REASON_COLUMNS, "company": COMPANY_COLUMNS}[family]
     rep = R.build_report(incidents(spark, data_dir, zone), name, profile, zone, week_rule)
-    folder = fresh_dir(spark, f"{name}-{profile}")
-    return save_report(rep.select(*columns), folder)
+    with new_output(spark, f"{name}-{profile}", output) as folder:
+        return save_report(rep.select(*columns), folder)
 
 
-def area_delay_daily(spark, data_dir):
-    return _report(spark, data_dir, "query1_daily")
+def area_delay_daily(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query1_daily", output=output)
 
 
-def area_delay_weekly(spark, data_dir):
-    return _report(spark, data_dir, "query1_weekly")
+def area_delay_weekly(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query1_weekly", output=output)
 
 
-def area_delay_monthly(spark, data_dir):
-    return _report(spark, data_dir, "query1_monthly")
+def area_delay_monthly(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query1_monthly", output=output)
 
 
-def reason_ranking_daily(spark, data_dir):
-    return _report(spark, data_dir, "query2_daily")
+def reason_ranking_daily(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query2_daily", output=output)
 
 
-def reason_ranking_weekly(spark, data_dir):
-    return _report(spark, data_dir, "query2_weekly")
+def reason_ranking_weekly(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query2_weekly", output=output)
 
 
-def company_ranking_daily(spark, data_dir):
-    return _report(spark, data_dir, "query3_daily")
+def company_ranking_daily(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query3_daily", output=output)
 
 
-def company_ranking_weekly(spark, data_dir):
-    return _report(spark, data_dir, "query3_weekly")
+def company_ranking_weekly(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query3_weekly", output=output)
 
 
-def area_delay_daily_calendar(spark, data_dir):
-    return _report(spark, data_dir, "query1_daily", "calendar")
+def area_delay_daily_calendar(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query1_daily", "calendar", output=output)
 
 
-def area_delay_weekly_calendar(spark, data_dir):
-    return _report(spark, data_dir, "query1_weekly", "calendar")
+def area_delay_weekly_calendar(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query1_weekly", "calendar", output=output)
 
 
-def area_delay_weekly_sunday(spark, data_dir):
-    return _report(spark, data_dir, "query1_weekly", "calendar", week_rule="sunday_forward")
+def area_delay_weekly_sunday(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query1_weekly", "calendar", week_rule="sunday_forward", output=output)
 
 
-def area_delay_daily_new_york(spark, data_dir):
-    return _report(spark, data_dir, "query1_daily", "calendar", zone="America/New_York")
+def area_delay_daily_new_york(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query1_daily", "calendar", zone="America/New_York", output=output)
 
 
-def reason_ranking_daily_calendar(spark, data_dir):
-    return _report(spark, data_dir, "query2_daily", "calendar")
+def reason_ranking_daily_calendar(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query2_daily", "calendar", output=output)
 
 
-def reason_ranking_weekly_calendar(spark, data_dir):
-    return _report(spark, data_dir, "query2_weekly", "calendar")
+def reason_ranking_weekly_calendar(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query2_weekly", "calendar", output=output)
 
 
-def reason_ranking_weekly_sunday(spark, data_dir):
-    return _report(spark, data_dir, "query2_weekly", "calendar", week_rule="sunday_forward")
+def reason_ranking_weekly_sunday(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query2_weekly", "calendar", week_rule="sunday_forward", output=output)
 
 
-def company_ranking_daily_calendar(spark, data_dir):
-    return _report(spark, data_dir, "query3_daily", "calendar")
+def company_ranking_daily_calendar(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query3_daily", "calendar", output=output)
 
 
-def company_ranking_weekly_calendar(spark, data_dir):
-    return _report(spark, data_dir, "query3_weekly", "calendar")
+def company_ranking_weekly_calendar(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query3_weekly", "calendar", output=output)
 
 
-def company_ranking_weekly_sunday(spark, data_dir):
-    return _report(spark, data_dir, "query3_weekly", "calendar", week_rule="sunday_forward")
+def company_ranking_weekly_sunday(spark, data_dir, output=None):
+    return _report(spark, data_dir, "query3_weekly", "calendar", week_rule="sunday_forward", output=output)
 
 
 # ---------------------------------------------------------------- whole runs
 
-def all_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_reports_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fixed profile: decode the feed once into four-hour partials of all
     report families, roll the seven reports up from them and store each
     report's lines in its own folder."""
     partials = T.store_bucket_partials(feed_lines(spark, data_dir), fresh_dir(spark, "partials"))
     reports = R.all_reports_from_partials(partials, "fixed")
-    return save_report_lines(reports, fresh_dir(spark, "reports-fixed"))
+    with new_output(spark, "reports-fixed", output) as folder:
+        return save_report_lines(reports, folder)
 
 
-def all_reports_batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_reports_batch_calendar(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Calendar profile (UTC, ISO weeks), each line with its period key."""
     partials = T.store_bucket_partials(feed_lines(spark, data_dir), fresh_dir(spark, "partials"))
     reports = R.all_reports_from_partials(partials, "calendar", with_period_key=True)
-    return save_reports_by_name(reports, fresh_dir(spark, "reports-calendar"))
+    with new_output(spark, "reports-calendar", output) as folder:
+        return save_reports_by_name(reports, folder)
 
 
-def all_reports_of_files(spark: SparkSession, path: str) -> DataFrame:
+def all_reports_of_files(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """The seven fixed-profile reports of a folder of feed files, at any depth,
     or of a single file."""
     ensure_utc(spark)
     partials = T.store_bucket_partials(read_feed_files(spark, path), fresh_dir(spark, "partials"))
     reports = R.all_reports_from_partials(partials, "fixed")
-    return save_report_lines(reports, fresh_dir(spark, "reports-fixed"))
+    with new_output(spark, "reports-fixed", output) as folder:
+        return save_report_lines(reports, folder)
 
 
 def topic_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,16 +328,18 @@ def write_report_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("topic", "key", "value")
 
 
-def archive_report_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_report_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the fixed-profile output topics, one destination per topic; the
     calendar-profile topics are only printed."""
     records = write_report_topics(spark, data_dir)
-    return X.archive_topics(records, fresh_dir(spark, "archive"))
+    with new_output(spark, "archive", output) as folder:
+        return X.archive_topics(records, folder)
 
 
-def load_report_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_report_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The newest published figures of each window as a typed table."""
-    return P.load_report_lines(table(spark, data_dir, "report_records"), fresh_dir(spark, "published-reports"))
+    with new_output(spark, "published-reports", output) as folder:
+        return P.load_report_lines(table(spark, data_dir, "report_records"), folder)
 
 
 def publish_incident_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,9 +373,16 @@ def decode_incidents_json(spark: SparkSession, data_dir: str) -> DataFrame:
                                        keep=("record_id",))
 
 
-def refresh_area_partials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.refresh_area_partials(table(spark, data_dir, "partials"),
-                                   incidents(spark, data_dir), fresh_dir(spark, "partials"))
+def refresh_area_partials(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fold the incidents of a new load into the stored daily partials.
+
+    With ``output`` the first run starts from the ``partials`` table, and each later one
+    from what the run before it stored.
+    """
+    earlier = current_output(spark, output) if output else None
+    partials = spark.read.parquet(earlier) if earlier else table(spark, data_dir, "partials")
+    with new_output(spark, "partials", output) as folder:
+        return T.refresh_area_partials(partials, incidents(spark, data_dir), folder)
 
 
 def upsert_area_delay_daily(spark: SparkSession, data_dir: str, files_per_load: int = 25) -> DataFrame:
