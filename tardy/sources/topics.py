@@ -66,12 +66,12 @@ def report_topic(report: Column, profile: str) -> Column:
     return F.concat(F.lit(prefix + "-"), F.regexp_replace(report, "_", "-"))
 
 
-def profile_records(rows: DataFrame, profile: str) -> DataFrame:
+def profile_records(rows: DataFrame, profile: str, *more: Column) -> DataFrame:
     """One record per report line of a profile: unkeyed in the fixed one, keyed by the
-    period in the calendar one."""
+    period in the calendar one.  ``more`` columns, such as headers, are added."""
     key = F.lit(None).cast("binary") if profile == "fixed" else F.encode(F.col("period_key"), "UTF-8")
     return rows.select(report_topic(F.col("report"), profile).alias("topic"), key.alias("key"),
-                       F.encode(F.col("line"), "UTF-8").alias("value"))
+                       F.encode(F.col("line"), "UTF-8").alias("value"), *more)
 
 
 def report_records(fixed: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -80,8 +80,9 @@ def report_records(fixed: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def send(records: DataFrame, bootstrap_servers: str) -> None:
-    """Write records to their topics (at-least-once, Spark's Kafka sink)."""
-    (records.select("topic", "key", "value").write.format("kafka")
+    """Write records to their topics, with their ``headers`` if they have any (Spark's Kafka
+    sink, which can send a record again after a failure)."""
+    (records.select("topic", "key", "value", *[c for c in records.columns if c == "headers"]).write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers).save())
 
 
