@@ -342,6 +342,11 @@ def load_report_topics(spark: SparkSession, data_dir: str, output: str | None =
         return P.load_report_lines(table(spark, data_dir, "report_records"), folder)
 
 
+def report_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published window whose figures a later record changed."""
+    return P.changed_versions(table(spark, data_dir, "report_records"))
+
+
 def publish_incident_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records for the two input topics, in file and line order."""
     lines = parse_event_time_lines(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tardy.functions.fields import split_fields_col
@@ -53,22 +53,18 @@ def _lists(fields: Column, calendar: Column) -> tuple[Column, Column]:
     return right, F.concat(reasons("am", am), reasons("pm", pm))
 
 
-def load_report_lines(records: DataFrame, folder: str) -> DataFrame:
-    """Store the newest figures of each published window as a typed table.
-
-    ``records`` has the broker's columns; other topics than the fourteen of the reports
-    are ignored.  A value that is no report line (invalid UTF-8, no real date first,
-    names and numbers that don't take turns, lists that aren't whole) replaces nothing
-    and is kept in ``folder/set_aside``.  Of each topic and window the line with the
-    greatest timestamp counts, then partition, then offset.
+def read_report_lines(records: DataFrame) -> DataFrame:
+    """Take the lines of the fourteen report topics apart; other topics are ignored.
 
-    Returns ``folder/items``: ``topic, window_label, slot, position, name, value``, a
-    row per item of a line.
+    Adds ``window_label, items`` and ``right`` to the broker's columns.  ``right`` is false
+    for a value that is no report line: invalid UTF-8, no real date first, names and
+    numbers that don't take turns, lists that aren't whole.
     """
-    spark, pairs, lists = records.sparkSession, _topics("area", "company"), _topics("reason")
+    pairs, lists = _topics("area", "company"), _topics("reason")
     text, whole = F.col("value").cast("string"), F.coalesce(F.is_valid_utf8(F.col("value").cast("string")), F.lit(False))
+    place = ["topic", "partition", "offset", "timestamp", "value"]
     rows = records.where(F.col("topic").isin(pairs + lists)).select(
-        "topic", "partition", "offset", "timestamp", "value", split_fields_col(F.when(whole, text)).alias("fields"))
+        *place, split_fields_col(F.when(whole, text)).alias("fields"))
     fields = F.col("fields")
     label, listed = F.get(fields, F.lit(0)), F.col("topic").isin(lists)
     paired_right, paired = _pairs(fields)
@@ -76,17 +72,49 @@ def load_report_lines(records: DataFrame, folder: str) -> DataFrame:
     dated = label.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z") & F.replace(label, F.lit("/"), F.lit("-")).try_cast(
         "date").isNotNull()
     right = F.coalesce(dated & F.when(listed, listed_right).otherwise(paired_right), F.lit(False))
-    rows = rows.withColumn("right", right)
+    return rows.select(*place, label.alias("window_label"), right.alias("right"),
+                       F.when(right, F.when(listed, reasons).otherwise(paired)).alias("items"))
+
+
+def load_report_lines(records: DataFrame, folder: str) -> DataFrame:
+    """Store the newest figures of each published window as a typed table.
 
+    ``records`` has the broker's columns.  A value that is no report line (see
+    :func:`read_report_lines`) replaces nothing and is kept in ``folder/set_aside``.  Of each
+    topic and window the line with the greatest timestamp counts, then partition, then offset.
+
+    Returns ``folder/items``: ``topic, window_label, slot, position, name, value``, a
+    row per item of a line.
+    """
+    spark, rows = records.sparkSession, read_report_lines(records)
     rows.where("not right").select("topic", "partition", "offset", "timestamp", "value").write.mode(
         "overwrite").parquet(os.path.join(folder, "set_aside"))
-    newest = rows.where("right").groupBy("topic", label.alias("window_label")).agg(
-        F.max_by("fields", F.struct("timestamp", "partition", "offset")).alias("fields"))
-    items = newest.select("topic", "window_label", F.inline(F.when(listed, reasons).otherwise(paired)))
+    newest = rows.where("right").groupBy("topic", "window_label").agg(
+        F.max_by("items", F.struct("timestamp", "partition", "offset")).alias("items"))
+    items = newest.select("topic", "window_label", F.inline("items"))
     items.write.mode("overwrite").parquet(os.path.join(folder, "items"))
     return spark.read.schema(items.schema).parquet(os.path.join(folder, "items"))
 
 
+def changed_versions(records: DataFrame) -> DataFrame:
+    """Every published version of a window whose figures differ from the version before.
+
+    The lines of a topic and window, by timestamp, partition and offset, are its versions,
+    from 1.  Mean delays can name their areas in any order; rankings can't.  So a record
+    that was sent twice is a version, but no change.  Returns ``topic, window_label,
+    version, changed_at, old_line, new_line``.
+    """
+    items = F.transform("items", lambda x: F.struct(x["slot"].alias("slot"), x["name"].alias("name"), x["value"].alias("value")))
+    content = F.when(F.col("topic").isin(_topics("area")), F.array_sort(items)).otherwise(items)
+    line = F.col("value").cast("string")
+    versions = Window.partitionBy("topic", "window_label").orderBy("timestamp", "partition", "offset")
+    rows = read_report_lines(records).where("right").select(
+        "topic", "window_label", F.row_number().over(versions).cast("long").alias("version"),
+        F.col("timestamp").alias("changed_at"), F.lag(line).over(versions).alias("old_line"), line.alias("new_line"),
+        content.alias("content"), F.lag(content).over(versions).alias("before"))
+    return rows.where("version > 1 and content != before").drop("content", "before")
+
+
 def reconcile_reports(streamed: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Compare streamed report lines with those of a full recomputation.
 

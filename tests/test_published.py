@@ -5,7 +5,7 @@ import tempfile
 from datetime import datetime
 
 from feed_rows import feed_line
-from tardy.plans.published import load_report_lines, reconcile_reports
+from tardy.plans.published import changed_versions, load_report_lines, reconcile_reports
 from tardy.streaming.jobs import read_published, run_topic_reports_stream
 
 RECORD = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp, timestamp_type int"
@@ -35,6 +35,22 @@ def test_newest_lines_become_typed_rows(spark):
     assert spark.read.parquet(folder + "/set_aside").count() == 7
 
 
+def test_only_other_figures_are_a_change(spark):
+    lists = "2024/01/01;05:00-11:59;[{}];12:00-19:00;[]"
+    companies = AREAS.replace("query1", "query3")
+    rows = [record(AREAS, n, value, hour) for n, (hour, value) in enumerate([
+        (1, b"2024/01/01;a;1.5;b;2.0"), (1, b"2024/01/01;a;1.5;b;2.0"), (2, b"2024/01/01;b;2;a;1.50"), (3, b"no line"),
+        (4, b"2024/01/01;b;2.0;a;1.5;a;1.5"), (5, b"2024/01/01"), (0, b"2024/01/01;A;1.5;b;2.0"), (9, b"2024/01/02;a;1.0")])]
+    rows += [record(companies, n, value, n) for n, value in enumerate([b"2024/01/01;a;1.0;b;1.0", b"2024/01/01;b;1.0;a;1.0"])]
+    rows += [record(REASONS, n, lists.format(names).encode(), n) for n, names in enumerate(["x,y", "x,y", "y,x", "y,x,"])]
+    got = changed_versions(spark.createDataFrame(rows, RECORD))
+    assert sorted((r.topic, r.version, r.changed_at.hour, r.old_line, r.new_line) for r in got.collect()) == sorted([
+        (AREAS, 2, 1, "2024/01/01;A;1.5;b;2.0", "2024/01/01;a;1.5;b;2.0"),
+        (AREAS, 5, 4, "2024/01/01;b;2;a;1.50", "2024/01/01;b;2.0;a;1.5;a;1.5"), (AREAS, 6, 5, "2024/01/01;b;2.0;a;1.5;a;1.5", "2024/01/01"),
+        (companies, 2, 1, "2024/01/01;a;1.0;b;1.0", "2024/01/01;b;1.0;a;1.0"),
+        (REASONS, 3, 2, lists.format("x,y"), lists.format("y,x")), (REASONS, 4, 3, lists.format("y,x"), lists.format("y,x,"))])
+
+
 def test_late_lines_show_in_the_reconciliation(spark):
     schema = "profile string, report string, window_label string, line string"
     streamed = spark.createDataFrame([("fixed", "r", "1", "a"), ("fixed", "r", "2", "b")], schema)
