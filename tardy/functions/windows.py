@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tardy.functions.times import from_local, to_local
 
 FIXED_OFFSET = "4 hours"
+FIXED_OFFSET_MICROS = 4 * 3600 * 1_000_000
+DAY_MICROS = 24 * 3600 * 1_000_000
 GRAINS = ("day", "week", "month")
 PROFILES = ("fixed", "calendar")
 WEEK_RULES = ("iso", "sunday_forward")
@@ -63,6 +65,15 @@ class Windowing:
             return calendar_week_window_col(ts, self.zone, self.week_rule)
         return calendar_month_window_col(ts, self.zone)
 
+    def span(self, ts: Column | str) -> Column:
+        """As :meth:`window`, for selections that need the windows of several reports at once."""
+        if self.kind not in ("fixed_day", "fixed_week"):
+            return self.window(ts)
+        micros, offset = F.unix_micros(_col(ts)), FIXED_OFFSET_MICROS
+        length = F.lit((7 if self.grain == "week" else 1) * DAY_MICROS)
+        start = micros - F.pmod(micros - F.lit(offset), length)
+        return F.struct(F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + length).alias("end"))
+
     def label(self, start: Column | str) -> Column:
         """yyyy/MM/dd label of a window from its start instant."""
         start = F.col(start) if isinstance(start, str) else start

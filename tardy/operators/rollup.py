@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardy.functions.scoring import score_col, time_slot_col
-from tardy.functions.windows import Windowing
 
 BUCKET_MICROS = 4 * 3600 * 1_000_000
 
@@ -69,27 +68,3 @@ def bucket_partials(incidents: DataFrame, zone: str = "UTC", extra: tuple[str, .
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum("minutes").alias("total_minutes"),
                  F.sum("points").alias("score")))
-
-
-def area_stats_from_partials(partials: DataFrame, windowing: Windowing) -> DataFrame:
-    """As :func:`tardy.operators.aggregates.area_delay_stats`, from buckets."""
-    rows = partials.where(F.col("family") == "area")
-    return (rows.groupBy(windowing.window("bucket").alias("window"), F.col("k1").alias("area"))
-            .agg(F.sum("n").alias("n"), F.sum("total_minutes").alias("total_minutes"))
-            .withColumn("mean_minutes", F.col("total_minutes") / F.col("n")))
-
-
-def reason_counts_from_partials(partials: DataFrame, windowing: Windowing) -> DataFrame:
-    """As :func:`tardy.operators.aggregates.reason_counts`, from buckets."""
-    rows = partials.where(F.col("family") == "reason")
-    return (rows.groupBy(windowing.window("bucket").alias("window"), F.col("k1").alias("slot"),
-                         F.col("k2").alias("reason"))
-            .agg(F.sum("n").alias("n")))
-
-
-def company_scores_from_partials(partials: DataFrame, windowing: Windowing) -> DataFrame:
-    """As :func:`tardy.operators.aggregates.company_scores`, from buckets."""
-    rows = partials.where(F.col("family") == "company")
-    return (rows.groupBy(windowing.window("bucket").alias("window"),
-                         F.col("k1").alias("company"))
-            .agg(F.sum("score").alias("score"), F.sum("n").alias("n")))

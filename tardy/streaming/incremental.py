@@ -28,12 +28,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tardy.functions.windows import Windowing, period_key_cols
 from tardy.operators.decode import decode_lines, with_delay_minutes
-from tardy.operators.reports import (format_area_report, format_company_report,
-                                     format_reason_report)
 from tardy.operators.rollup import BUCKET_MICROS, bucket_partials
-from tardy.plans.reports import LIST_SEPARATORS, PERIOD_KEY_BY_GRAIN, REPORTS
+from tardy.plans.reports import REPORTS, VALUE_COLUMNS, WindowedReport, format_windows, in_windows
 
 # Lateness accepted by the calendar profile, per report family and grain.
 CALENDAR_GRACE_SECONDS = {
@@ -42,10 +39,6 @@ CALENDAR_GRACE_SECONDS = {
     ("company", "day"): 8 * 3600, ("company", "week"): 5 * 86400,
 }
 
-VALUE_COLUMNS = {"area": ("window_label", "means", "line"),
-                 "reason": ("window_label", "am", "pm", "line"),
-                 "company": ("window_label", "ranking", "line")}
-
 EMITTED = ("window_label string, means map<string,double>, am array<string>, pm array<string>, "
            "ranking array<struct<company:string,score:double>>, line string, period_key string, "
            "report string, batch_id long")
@@ -61,60 +54,24 @@ def grace_seconds(name: str, profile: str) -> int:
 
 
 @dataclass
-class IncrementalReport:
+class IncrementalReport(WindowedReport):
     """One report of a stream: its windows, and how late a line may come (``grace``
     seconds, in whole quarters of an hour, or four hours in UTC)."""
 
-    name: str
-    profile: str = "fixed"
-    zone: str = "UTC"
-    week_rule: str = "iso"
     grace: int | None = None
 
     def __post_init__(self) -> None:
-        self.family, self.grain = REPORTS[self.name]
-        self.windowing = Windowing(self.grain, self.profile, self.zone, self.week_rule)
+        super().__post_init__()
         if self.grace is None:
             self.grace = grace_seconds(self.name, self.profile)
 
-    def windows(self, buckets: DataFrame) -> DataFrame:
-        """Bucket sums in the report's windows, without those that came too late."""
-        rows = buckets.where(F.col("family") == self.family).select(
-            "*", self.windowing.window("bucket").alias("window"))
-        closes = F.unix_micros("window.end") + F.lit(self.grace * 1_000_000)
-        return rows.where(F.col("level").isNull() | (closes > F.col("level"))).select(
-            F.lit(self.name).alias("report"), "window", closes.alias("closes"), "k1", "k2",
-            "n", "total_minutes", "score")
-
-    @property
-    def layout(self) -> tuple:
-        """Reports of equal layout are formatted together."""
-        return self.family, self.profile, self.zone, self.grain == "week" and self.week_rule != "iso"
-
-
-def format_closed(closed: DataFrame, reports: list[IncrementalReport]) -> DataFrame:
-    """Report rows of closed windows."""
-    alike: dict[tuple, list[IncrementalReport]] = {}
-    for report in reports:
-        alike.setdefault(report.layout, []).append(report)
-    return _union([_format_alike(closed, some) for some in alike.values()])
-
-
-def _format_alike(closed: DataFrame, reports: list[IncrementalReport]) -> DataFrame:
-    first, name = reports[0], F.col("window.report")
-    window = F.struct("window.start", "window.end", "report").alias("window")
-    rows = closed.where(F.col("report").isin([r.name for r in reports]))
-    if first.family == "area":
-        out = format_area_report(rows.select(window, F.col("k1").alias("area"), (
-            F.col("total_minutes") / F.col("n")).alias("mean_minutes")), first.windowing)
-    elif first.family == "reason":
-        out = format_reason_report(rows.select(window, F.col("k1").alias("slot"), F.col("k2").alias("reason"), "n"),
-                                   first.windowing, list_sep=LIST_SEPARATORS[first.profile])
-    else:
-        out = format_company_report(rows.select(window, F.col("k1").alias("company"), "score"), first.windowing)
-    keys = period_key_cols(F.col("window.start"), first.zone)
-    key = F.coalesce(*[F.when(name == r.name, keys[PERIOD_KEY_BY_GRAIN[r.grain]]) for r in reports])
-    return out.select(*VALUE_COLUMNS[first.family], key.alias("period_key"), name.alias("report"))
+
+def counted(buckets: DataFrame, reports: list[IncrementalReport]) -> DataFrame:
+    """Bucket sums in the windows of all reports, without those that came too late."""
+    grace = F.create_map(*[F.lit(x) for r in reports for x in (r.name, r.grace * 1_000_000)])
+    rows = in_windows(buckets, reports).withColumn("closes", F.unix_micros("window.end") + grace[F.col("report")])
+    return rows.where(F.col("level").isNull() | (F.col("closes") > F.col("level"))).select(
+        "report", "window", "closes", "k1", "k2", "n", "total_minutes", "score")
 
 
 def in_steps(lines: DataFrame) -> DataFrame:
@@ -178,9 +135,8 @@ def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], roo
         passed = [r.latest for r in stored(before.unionByName(own).groupBy("source").agg(
             F.max("latest").alias("latest")), "progress", batch_id).collect()]  # a row per partition
 
-        buckets = stored(bucket_partials(with_level(incidents, before, bucket), zone, ("level",), bucket),
-                         "buckets", batch_id)
-        fresh = _union([report.windows(buckets) for report in reports.values()])
+        buckets = bucket_partials(with_level(incidents, before, bucket), zone, ("level",), bucket)
+        fresh = counted(buckets, list(reports.values()))
         fresh = fresh.withColumn("score", F.col("score").cast(f"decimal(38,{fresh.schema['score'].dataType.scale})"))
         keys = ["report", "window", "closes", "k1", "k2"]
         closed = F.col("closes") <= (min(passed) if passed and len(passed) >= partitions else None)
@@ -191,7 +147,7 @@ def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], roo
 
         names = {r.report for r in state.select("report").distinct().collect()}
         if names:
-            (publish or emit)(format_closed(state, [r for r in reports.values() if r.name in names]), batch_id)
+            (publish or emit)(format_windows(state, [r for r in reports.values() if r.name in names]), batch_id)
 
     def emit(rows: DataFrame, batch_id: int) -> None:
         (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -204,13 +160,6 @@ def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], roo
     return query
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
-
-
 def _out(root: str) -> str:
     return os.path.join(root, "out")
 

@@ -7,6 +7,10 @@ micro-batch in file order.
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.readwriter import DataFrameWriter
+
 from tardy.operators.decode import decode_incidents, with_delay_minutes
 from tardy.plans import reports as R
 from tardy.sources.feed import stream_feed_files
@@ -117,3 +121,28 @@ def test_results_do_not_depend_on_files_per_trigger(spark):
         emitted = read_emitted(spark, out, "query1_monthly", "area")
         assert sorted(r.line for r in emitted.collect()) == [
             "2024/01/01;a;30.0;b;5.0", "2024/02/01;a;20.0"], per_trigger
+
+
+@pytest.mark.parametrize("failing", ["state", "out"])
+def test_a_batch_that_fails_halfway_is_replayed(spark, monkeypatch, failing):
+    """The second of four micro-batches stops while it writes one of its tables, or right after."""
+    steps = [[(f"2024-01-0{day}T10:00:00.000", "Other", "a", "c", "10"), (f"2024-01-0{day}T11:00:00.000", "Other", "b", "c", str(day))]
+             for day in (1, 2, 3, 5)]
+    root = write_feed(steps)
+    whole, *_ = run(spark, root, "query1_daily", "fixed")
+    out, checkpoint = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ck-")
+    write, writes = DataFrameWriter.parquet, []
+
+    def fail_once(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        if failing in path[len(out):]:
+            writes.append(path)
+            if len(writes) == 2 + (failing == "out"):  # the empty table comes first
+                raise InterruptedError("stopped for the test")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", fail_once)
+    resume = lambda: run_report_stream(spark, root, "query1_daily", out, checkpoint)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        resume()
+    emitted = resume().collect()
+    assert sorted(r.line for r in emitted) == sorted(r.line for r in whole.collect()) and len(emitted) == 3
