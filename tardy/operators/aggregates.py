@@ -85,8 +85,8 @@ def merge_partials(*partials: DataFrame) -> DataFrame:
 
     A row stored twice (identical in every column) counts once.  Totals are
     summed as decimals of nine places and made double afterwards, so that sums of
-    half minutes and tenths of a score point are exact; ``mean`` is total over n for
-    ``area_delay`` rows.
+    half minutes and tenths of a score point are exact; totals of 1e29 and more are summed
+    as doubles.  ``mean`` is total over n for ``area_delay`` rows.
 
     The de-duplication shuffles on every column (copies of a row meet, and a
     key with many distinct rows spreads over many tasks); the sum then
@@ -98,11 +98,13 @@ def merge_partials(*partials: DataFrame) -> DataFrame:
         rows = rows.unionByName(other)
     keys = list(PARTIAL_KEYS)
     rows = rows.dropDuplicates()
+    exact = F.col("total").try_cast("decimal(38,9)")
     merged = rows.groupBy(*keys).agg(
-        F.sum(F.col("total").cast("decimal(28,9)")).alias("total_exact"),
+        F.when(F.count(exact) == F.count("total"), F.try_sum(exact)).alias("total_exact"),
+        F.sum("total").alias("total_rounded"),
         F.sum("n").alias("n"),
         F.countDistinct("load_id").alias("loads"))
-    total = F.col("total_exact").cast("double")
+    total = F.coalesce(F.col("total_exact").cast("double"), "total_rounded")
     return merged.select(
         *keys,
         total.alias("total"),

@@ -2,8 +2,8 @@
 
 A payload is ``{"eventTime": <epoch ms>, "delay": <minutes or null>,
 "boro": ..., "reason": ..., "companyName": ...}`` with every key present and
-nulls written out.  Decoding is strict: a payload that is not JSON fails the
-job instead of producing a row.
+nulls written out.  Decoding is strict: a payload that is not a JSON object (or has single
+quotes or NaN, which JSON doesn't know) fails the job instead of producing a row.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ def decode_incidents(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     """Typed incidents from ``payload``; missing keys and JSON nulls are null."""
     # As the only element of a list, a payload can neither be blank nor have text after it.
     listed = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA),
-                         {"mode": "FAILFAST"})
-    parsed = F.when(F.col("payload").isNotNull() & (F.coalesce(F.size(listed), F.lit(0)) != 1), F.raise_error(
+                         {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    one_object = F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))
+    parsed = F.when(F.col("payload").isNotNull() & ~one_object, F.raise_error(
         F.concat(F.lit("not one JSON object: "), F.col("payload")))).otherwise(F.get(listed, F.lit(0)))
     rows = payloads.select(*keep, parsed.alias("p"))
     return rows.select(

@@ -4,7 +4,7 @@ import pytest
 
 from feed_rows import feed_line
 from tardy.plans.tables import upsert_loads
-from tardy.sources.feed import read_feed_files
+from tardy.sources.feed import read_feed_files, read_ranges, skipped_files
 from tardy.sources.json_codec import decode_incidents
 from tardy.sources.report_files import save_report_lines
 from tardy.streaming.jobs import run_all_reports_stream
@@ -29,12 +29,40 @@ def test_lines_are_numbered_across_the_parts_of_a_file(spark, tmp_path):
     assert {(r.file_name, r.line_no) for r in one} == {("flat", 1), ("flat", 2), ("flat", 3)}
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7, 1000])
+def test_files_that_spark_skips_are_read_in_ranges(spark, tmp_path, range_bytes):
+    long = ["", "é\r", *[f"line {n}" * (n % 4) for n in range(60)], "last"]
+    names = ["_b.csv", "deep/er/.c d.csv", "_week/e.csv", "deep/_.f"]
+    for name in ["a.csv", "deep/er/g.csv", *names]:
+        (tmp_path / name).parent.mkdir(exist_ok=True, parents=True)
+        (tmp_path / name).write_text("\n".join(long) + "\n" * (name != "a.csv"), encoding="utf-8")
+    (tmp_path / "_empty").touch()
+    found = skipped_files(spark, str(tmp_path))
+    assert sorted(name for _, name, _ in found) == sorted([*names, "_empty"])
+    parts = {}
+    for r in read_ranges(spark, found, range_bytes).orderBy("file_name", "part", "row").collect():
+        parts.setdefault(r.file_name, []).append(r.line)
+    assert parts == {name: long for name in names}
+    whole = {(r.file_name, r.line_no, r.line) for r in read_feed_files(spark, str(tmp_path)).collect()}
+    assert whole == {(name, n, line) for name in ["a.csv", "deep/er/g.csv", *names] for n, line in enumerate(long, 1)}
+    assert read_feed_files(spark, f"{tmp_path}/_b.csv").count() == len(long)
+
+
+def test_only_a_root_without_files_is_an_error(spark, tmp_path):
+    (tmp_path / "one").mkdir()
+    (tmp_path / "one" / "empty.csv").touch()
+    assert read_feed_files(spark, f"{tmp_path}/one").count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_feed_files(spark, f"{tmp_path}/_none")
+
+
 def test_folder_without_lines_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_feed_files(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("payload", ["", " ", '{"eventTime":1} xyz', '{"eventTime":1},{"eventTime":2}', "{"])
+@pytest.mark.parametrize("payload", ["", " ", '{"eventTime":1} xyz', '{"eventTime":1},{"eventTime":2}', "{",
+                                     "{'eventTime':1}", '{"delay":NaN}', "null", "[]", "7"])
 def test_payload_that_is_not_one_object_fails(spark, payload):
     with pytest.raises(Exception):
         decode_incidents(spark.createDataFrame([(payload,)], "payload string")).collect()

@@ -54,3 +54,12 @@ def test_delay_text_is_parsed_once(spark):
     for frame in (quarantine_reasons(lines), build_report(incidents, "query1_daily"), build_report(incidents, "query3_weekly")):
         plan = frame._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("aggregate(") == 1
+
+
+def test_totals_past_the_range_of_decimals(spark):
+    rows = [(n, "area_delay", "day", None, None, key, total, 1) for key, totals in {
+        "a": [5.5e20, 0.5], "b": [1e30, 1.0], "c": [9e28, 9e28], "d": [None, 2.5]}.items() for n, total in enumerate(totals)]
+    partials = spark.createDataFrame(rows, "load_id long, report string, grain string, window_start timestamp, slot string, "
+                                     "group_key string, total double, n long")
+    got = {r.group_key: (r.total, r["mean"]) for r in merge_partials(partials).collect()}
+    assert got == {"a": (5.5e20, 2.75e20), "b": (1e30, 5e29), "c": (1.8e29, 9e28), "d": (2.5, 1.25)}
