@@ -19,6 +19,10 @@ from tardy.llm.store import stored
 #: ASCII characters other than letters and digits part words.
 _PARTS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 SEGMENT_BYTES = 6 << 20
+#: Bytes of memory for each byte of the passages' texts.
+HELD = 24
+#: So many passages are looked up one by one.
+FEW = 1000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -69,19 +73,22 @@ class Segment:
     """The postings of one segment, by term."""
 
     def __init__(self, terms: bytes, counts: bytes, postings: bytes):
-        self.codes = {t: n for n, t in enumerate(terms.split())}
+        self.terms = terms.split()
         self.counts, self.postings = np.frombuffer(counts, "int32"), np.frombuffer(postings, "int32")
         self.ends = np.cumsum(self.counts)
 
-    def find(self, terms: list[bytes], slack: int = 0) -> np.ndarray:
-        """Where the terms stand one after the other, each at most ``slack`` words off.
+    def neighbours(self) -> np.ndarray:
+        """Sorted numbers of all pairs of terms that stand side by side."""
+        text = np.empty(len(self.postings), "int64")
+        text[self.postings] = np.repeat(np.arange(len(self.terms)), self.counts)
+        return np.unique(np.append(text[:-1] * len(self.terms) + text[1:], -1))
+
+    def find(self, codes: list[int], slack: int = 0) -> np.ndarray:
+        """Where the terms, given by their place in the segment's list, stand one after the other, each at most ``slack`` words off.
 
         The postings of the rarest term, moved back by its place, are the first
         candidates; those of the next rarest thin them out.
         """
-        codes = [self.codes.get(t, -1) for t in terms]
-        if -1 in codes:
-            return np.empty(0, "int32")
         order, at = sorted(range(len(codes)), key=lambda n: self.counts[codes[n]]), None
         for n in order:
             code = codes[n]
@@ -96,20 +103,76 @@ class Segment:
         return at
 
 
+class Passages:
+    """The distinct passages of many items, found by the rarest of their terms.
+
+    Kept in flat arrays of about ``HELD`` times the size of the items' texts.
+    """
+
+    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
+        codes, self.terms = pd.factorize(np.array([w for _, words in items for w in words] + [None], dtype=object)[:-1])
+        sizes = np.array([len(words) for _, words in items], "int64")
+        self.names, number = np.unique([name for name, _ in items], return_inverse=True)
+        windows = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
+        item = np.repeat(np.arange(len(items)), windows)
+        start = np.arange(len(item)) - np.repeat(np.cumsum(windows) - windows, windows)
+        # Passages shorter than the window are filled up with -1.
+        place = start[:, None] + np.arange(window)
+        at = np.minimum((np.cumsum(sizes) - sizes)[item][:, None] + place, max(0, len(codes) - 1))
+        rows = np.where(place < sizes[item][:, None], codes[at] if len(codes) else -1, -1).astype("int32")
+        order = np.lexsort(rows.T)
+        new = np.append(True, (rows[order][1:] != rows[order][:-1]).any(axis=1))[:len(order)]
+        self.rows, self.owners = rows[order][new], number[item[order]].astype("int32")
+        self.owned = np.append(np.flatnonzero(new), len(order))
+        often = np.append(np.bincount(codes, minlength=len(self.terms)), len(codes) + 1)
+        rarest = np.take_along_axis(self.rows, often[self.rows].argmin(axis=1)[:, None], 1)[:, 0] if len(self.rows) else []
+        self.by_term = np.argsort(rarest, kind="stable")
+        self.first = np.searchsorted(np.asarray(rarest)[self.by_term], np.arange(len(self.terms) + 1))
+        self.codes: dict[bytes, int] | None = None
+        self.few = FEW
+
+    def within(self, segment: Segment, close: bool = True) -> Iterator[tuple[list[int], set[str]]]:
+        """Passages that a segment may hold, as places in its list of terms, with their items.
+
+        It has all of their words and, if they have to be ``close``, each next to the one after it.
+        """
+        terms = segment.terms
+        if self.codes is None:
+            self.codes = {term: code for code, term in enumerate(self.terms)}
+        known = np.fromiter((self.codes.get(term, -1) for term in terms), "int64", len(terms))
+        places = np.full(len(self.terms) + 1, -1)
+        places[known[known >= 0]] = np.flatnonzero(known >= 0)
+        places[-1] = len(terms)  # for the filling
+        held = np.flatnonzero(places[:-1] >= 0)
+        sizes = self.first[held + 1] - self.first[held]
+        some = self.by_term[np.repeat(self.first[held] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        found = places[self.rows[some]]
+        whole = (found >= 0).all(axis=1)
+        some, found = some[whole], found[whole]
+        if close and len(some) > self.few:
+            pairs = segment.neighbours()
+            for left, right in zip(range(found.shape[1]), range(1, found.shape[1])):
+                pair = found[:, left] * len(terms) + found[:, right]
+                near = (found[:, right] == len(terms)) | (pairs[np.searchsorted(pairs[:-1], pair)] == pair)
+                some, found = some[near], found[near]
+        for n, row in zip(some, found.tolist()):
+            yield [place for place in row if place < len(terms)], set(self.names[self.owners[self.owned[n]:self.owned[n + 1]]].tolist())
+
+
 def find_items(index: DataFrame, items: DataFrame, window: int = 10, slack: int = 0, item_col: str = "item_id",
-               text_col: str = "text", shared_bytes: int = 32 << 20) -> DataFrame:
+               text_col: str = "text", shared_bytes: int = 512 << 20) -> DataFrame:
     """Passages of ``items`` in every document of ``index``.
 
     ``window`` consecutive words of an item, or all of a shorter one, are a passage.
-    With ``slack``, words may stand that far from their place.  At most about
-    ``shared_bytes`` of items are sent to the tasks at a time; more take several
-    passes.  Returns the document's ``id``, ``n_words``, ``n_hit`` (words inside
+    With ``slack``, words may stand that far from their place.  The passages that are
+    sent to the tasks take about ``shared_bytes`` of memory; more items take several
+    passes.  A segment looks up only passages whose rarest word it holds.  Returns the document's ``id``, ``n_words``, ``n_hit`` (words inside
     passages) and ``items`` (ids of the items found, sorted as strings).  Items
     without words or without an id are ignored, equal ones are found alike.
     """
     items = items.where(F.col(item_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
-    passes = max(1, ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shared_bytes))
+    passes = max(1, ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * HELD / shared_bytes))
     found = None
     for n in range(passes):
         some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n).collect()
@@ -125,11 +188,7 @@ def find_items(index: DataFrame, items: DataFrame, window: int = 10, slack: int
 
 
 def _search(index: DataFrame, items: list[tuple[str, list[bytes]]], window: int, slack: int) -> DataFrame:
-    windows: dict[tuple[bytes, ...], set[str]] = {}
-    for item, found in items:
-        for at in range(max(1, len(found) - window + 1) if found else 0):
-            windows.setdefault(tuple(found[at:at + window]), set()).add(item)
-    shared = index.sparkSession.sparkContext.broadcast(windows)
+    shared = index.sparkSession.sparkContext.broadcast(Passages(items, window))
     id_type = to_arrow_type(index.schema["ids"].dataType.elementType)
     kind = index.schema["ids"].dataType.elementType.simpleString()
 
@@ -139,7 +198,7 @@ def _search(index: DataFrame, items: list[tuple[str, list[bytes]]], window: int,
                 segment, starts = Segment(*(x.as_py() for x in rest)), np.frombuffer(starts.as_py(), "int32")
                 hits = [set() for _ in ids]
                 seen = [set() for _ in ids]
-                for terms, owners in shared.value.items():
+                for terms, owners in shared.value.within(segment, close=not slack):
                     at = segment.find(terms, slack)
                     if len(at):
                         doc = np.searchsorted(starts, at, "right") - 1

@@ -16,7 +16,7 @@ READ_BYTES = 8 << 20
 
 
 def count_tokens(spark: SparkSession, folder: str, separator: int, dtype: str = "uint16",
-                 block_bytes: int = 64 << 20) -> DataFrame:
+                 block_bytes: int = 64 << 20, most_tasks: int = 20_000) -> DataFrame:
     """Length of every document in the token files of ``folder``.
 
     Files are plain arrays of ``dtype`` token ids in which ``separator`` ends a
@@ -24,6 +24,8 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, dtype: str =
     over one summary per block then tells each where its first document began and
     how many came before.
 
+    Blocks are dealt over ``most_tasks`` tasks at most.
+
     Returns ``file, document`` (from 0 in each file), ``start, tokens`` (without the
     separator) and ``ended``, false for tokens that no separator follows.  Documents
     without tokens count, empty files have none; a file that isn't a whole number of
@@ -54,7 +56,7 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, dtype: str =
                      pa.ListArray.from_arrays([0, len(ends)], pa.array(ends, pa.int64()))], names=list("abcd"))
 
     # A fixed number of tasks: Spark would join blocks by the size of their names.
-    tasks = max(1, blocks.count())
+    tasks = min(most_tasks, max(1, blocks.count()))
     found = stored(blocks.repartition(tasks, "file", "at").mapInArrow(
         search, "file string, at long, until long, ends array<long>"), "separators")
     earlier = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)

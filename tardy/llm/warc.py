@@ -106,12 +106,12 @@ def write_archives(pages: DataFrame, revisit_bytes: int = 0, id_col: str = "page
                   .mapInArrow(write, INDEX), "archive-index")
 
 
-def read_records(index: DataFrame) -> DataFrame:
+def read_records(index: DataFrame, most_tasks: int = 20_000) -> DataFrame:
     """Read the records that ``index`` (all of an index, or a selection) names.
 
     Records close to each other in a file are read at once.  A response's payload is
     checked against its digest; a revisit has the size and digest of the payload it
-    refers to, and null as its own.
+    refers to, and null as its own.  Byte ranges are dealt over ``most_tasks`` tasks at most.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,9 +132,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 start = end
 
     # A fixed number of tasks: Spark would join them by the size of the index.
-    tasks = ceil((index.agg(F.sum("length")).first()[0] or 1) / RANGE_BYTES)
+    tasks = min(most_tasks, 2 * ceil((index.agg(F.sum("length")).first()[0] or 1) / RANGE_BYTES))
     part = F.floor(F.col("offset") / RANGE_BYTES)
-    return index.select("file", "offset", "length").repartition(2 * tasks, "file", part).sortWithinPartitions(
+    return index.select("file", "offset", "length").repartition(tasks, "file", part).sortWithinPartitions(
         "file", "offset").mapInArrow(read, RECORDS)
 
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tardy.llm import phrases
 from tardy.llm.language import LanguageModel, identify, learn
 from tardy.llm.links import components
 from tardy.llm.packing import pack
@@ -191,11 +192,15 @@ def test_archives_give_every_page_back(spark):
         assert r.refers_to == {3: 1, 2: 1, None: 1, 5: 4}.get(r.page_id)
         assert r.payload == (payload if r.record_type == "response" else None)
     assert [r.page_id for r in read_records(index.where("page_id = 6")).collect()] == [6]
+    few = read_records(index, most_tasks=1)
+    assert few.rdd.getNumPartitions() == 1 and few.count() == len(rows)
     assert {r.record_type for r in read_records(write_archives(pages, revisit_bytes=5)).collect()} == {"response"}
     assert read_records(write_archives(pages.where("false"))).count() == 0
 
 
-def test_passages_equal_those_of_a_plain_search(spark, docs, nothing):
+@pytest.mark.parametrize("few", [0, 1000])
+def test_passages_equal_those_of_a_plain_search(spark, docs, nothing, monkeypatch, few):
+    monkeypatch.setattr(phrases, "FEW", few)
     words = LONG.split()
     items = [("a", " ".join(words[100:125])), ("b", " ".join(words[5000:5004])), ("c", None), ("d", "?!"), ("e", TEXTS[3][1]), (None, "one")]
     frame = spark.createDataFrame(items, "item_id string, text string")
@@ -213,7 +218,7 @@ def test_passages_equal_those_of_a_plain_search(spark, docs, nothing):
                         seen.add(item)
         expected.append((doc, len(found), len(hit), sorted(seen)))
     index = build_index(docs)
-    for shared_bytes in (1 << 20, 100):
+    for shared_bytes in (1 << 20, 5000):
         got = [tuple(r) for r in find_items(index, frame, shared_bytes=shared_bytes).collect()]
         assert sorted(got, key=str) == sorted(expected, key=str)
     moved = spark.createDataFrame([("a", " ".join([*words[100:104], "extra", *words[104:109]]))], "item_id string, text string")
