@@ -141,4 +141,6 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang_pred", "score"])
 
-    return docs.withColumn("_found", F.pandas_udf(predict, "lang_pred string, score double")(text_col)).select(*docs.columns, "_found.*")
+    # So declared, it runs once for each text, also where a filter and a selection use what it finds.
+    found = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
+    return docs.withColumn("_found", found(text_col)).select(*docs.columns, "_found.*")
