@@ -46,6 +46,8 @@ def decode_lines(lines: DataFrame, zone: str = "UTC", line_col: str = "line",
     keep = tuple(c for c in lines.columns if c != line_col) if keep is None else keep
     split = lines.select(*keep, FL.split_fields_col(F.col(line_col)).alias("_fields"))
     return split.select(*keep, F.inline(F.array(_decoded(F.col("_fields"), zone))))
+
+
 def parse_event_time(lines: DataFrame, zone: str = "UTC", line_col: str = "line") -> DataFrame:
     """Lines whose field 7 is a valid time, with ``event_time`` added."""
     decoded = decode_lines(lines, zone, line_col)
@@ -93,17 +95,19 @@ def quarantine_reasons(lines: DataFrame, zone: str = "UTC", line_col: str = "lin
     return out.where(F.col("reason").isNotNull())
 
 
-def latest_revisions(lines: DataFrame, zone: str = "UTC") -> DataFrame:
+def latest_revisions(lines: DataFrame, zone: str = "UTC", more: dict[str, int] | None = None) -> DataFrame:
     """One incident per id (field 1), from the line with the greatest last-updated
     time (field 18; a missing or invalid one is earliest).  Ties go to the greatest
     file name, then line number.  Lines with an empty id stay one row each; lines
-    without a valid event time are left out."""
+    without a valid event time are left out.  ``more`` adds columns by name and field position."""
+    more = more or {}
     fields = FL.split_fields_col(F.col("line"))
     split = lines.select("file_name", "line_no", fields.alias("_fields"))
     rows = split.select("file_name", "line_no", F.get("_fields", F.lit(1)).alias("incident_id"),
                         parse_event_time_col(F.get("_fields", F.lit(18)), zone).alias("updated"),
+                        *[FL.field("_fields", position).alias(name) for name, position in more.items()],
                         F.inline(F.array(_decoded(F.col("_fields"), zone)))).where("event_time is not null")
-    names = ["file_name", "line_no", "event_time", "reason", "area", "company", "delay_text"]
+    names = ["file_name", "line_no", "event_time", "reason", "area", "company", "delay_text", *more]
     own = F.when(F.col("incident_id") == "", F.struct("file_name", "line_no"))
     # Maxima are combined before the shuffle, so an id that repeats often is no burden.
     newest = F.max_by(F.struct(*names), F.struct(

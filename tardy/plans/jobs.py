@@ -25,6 +25,7 @@ from tardy.operators.ranking import top_companies, top_reasons
 from tardy.plans import exchange as X
 from tardy.plans import published as P
 from tardy.plans import reports as R
+from tardy.plans import scorecards as C
 from tardy.plans import tables as T
 from tardy.session import ensure_utc, fresh_dir
 from tardy.sources import json_codec, topics
@@ -155,6 +156,16 @@ def latest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_revisions(feed_lines(spark, data_dir))
 
 
+def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bus company's record per school year."""
+    return C.company_scorecard(feed_lines(spark, data_dir))
+
+
+def school_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, how much and why the buses of each school were late, per school year."""
+    return C.school_delays(feed_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- aggregates
 
 def area_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
