@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.sources.topics import profile_records
+from tardy.sources.topics import profile_records, sending_headers
 from tardy.sources.versions import current_version, is_marked, mark, slot
 
 WINDOW = ["profile", "report", "window_label"]
@@ -62,9 +62,8 @@ def publish_corrections(streamed: DataFrame, recomputed: DataFrame, root: str,
 
 def _records(changed: DataFrame, sending: int) -> DataFrame:
     """The records of changed windows, each with headers that name this sending of it."""
-    header = lambda name, value: F.struct(F.lit(name).alias("key"), F.encode(value, "UTF-8").alias("value"))
-    headers = F.array(header("sending", F.lit(str(sending))), header("window", F.concat_ws("/", *WINDOW)))
-    parts = [profile_records(changed.where(F.col("profile") == profile), profile, headers.alias("headers"))
+    headers = sending_headers(str(sending), F.concat_ws("/", *WINDOW))
+    parts = [profile_records(changed.where(F.col("profile") == profile), profile, headers)
              for profile in ("fixed", "calendar")]
     return parts[0].unionByName(parts[1])
 

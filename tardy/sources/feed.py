@@ -67,11 +67,19 @@ def read_feed_files(spark: SparkSession, root: str, glob: str | None = None) ->
         parts = own if parts is None else parts.unionByName(own)
     elif parts is None or parts.isEmpty() and not _holds_files(spark, root):
         raise FileNotFoundError(f"no feed files under {root}")
+    return with_line_numbers(parts).select("file_name", "line_no", "line")
+
+
+def with_line_numbers(parts: DataFrame) -> DataFrame:
+    """Replace ``part`` and ``row`` of lines by ``line_no``, their number in the whole file.
+
+    ``row`` counts up within each ``part`` of a file, from any number.
+    """
     earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = parts.groupBy("file_name", "part").agg(F.min("row").alias("first"), F.count("*").alias("n")).select(
         "file_name", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
-    return parts.join(counts, ["file_name", "part"]).select(
-        "file_name", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line")
+    return parts.join(counts, ["file_name", "part"]).withColumn(
+        "line_no", (F.col("row") + F.col("shift")).cast("int")).drop("part", "row", "shift")
 
 
 def _named_like_skipped(path: str) -> bool:
@@ -158,18 +166,18 @@ def _lines(name: str, part: int, row: int, lines: list[str]) -> pa.RecordBatch:
 
 
 def stream_feed_files(spark: SparkSession, root: str, glob: str | None = None,
-                      files_per_trigger: int = 1, numbered: bool = False) -> DataFrame:
+                      files_per_trigger: int = 1, parts: bool = False) -> DataFrame:
     """Feed files arriving under ``root`` as a stream of ``file_name, arrived, line``.
 
-    ``numbered`` gives ``file_name, line_no, line``; each file is then one row of its task and has to
-    fit in its memory.
+    With ``parts``, each line also has the ``part`` of the file that its task reads, from which
+    :func:`number_batch` finds line numbers.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
-    if not numbered:
-        return _source(reader, root, glob).select(
-            _file_name(root).alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived"),
-            F.col("value").alias("line"))
-    pieces = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
-    return _source(reader.option("wholetext", True), root, glob).where("value != ''").select(
-        _file_name(root).alias("file_name"), F.posexplode(pieces).alias("line_no", "line")).withColumn(
-        "line_no", F.col("line_no") + 1).select("file_name", "line_no", "line")
+    return _source(reader, root, glob).select(
+        _file_name(root).alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived"),
+        *[F.col("_metadata.file_block_start").alias("part")] * parts, F.col("value").alias("line"))
+
+
+def number_batch(batch: DataFrame) -> DataFrame:
+    """Give the lines of a micro-batch, streamed with ``parts``, their ``line_no``."""
+    return with_line_numbers(batch.withColumn("row", F.monotonically_increasing_id()))

@@ -74,6 +74,18 @@ def profile_records(rows: DataFrame, profile: str, *more: Column) -> DataFrame:
                        F.encode(F.col("line"), "UTF-8").alias("value"), *more)
 
 
+def sending_headers(sending: Column | str, window: Column) -> Column:
+    """Headers that are the same again when a record is repeated, and only then."""
+    sending = F.lit(sending) if isinstance(sending, str) else sending
+    return F.array(*[F.struct(F.lit(name).alias("key"), F.encode(value, "UTF-8").alias("value"))
+                     for name, value in (("sending", sending), ("window", window))]).alias("headers")
+
+
+def header(name: str) -> Column:
+    """Text of a record's header, null if it has none of this name."""
+    return value_text(F.get(F.filter("headers", lambda h: h["key"] == name), F.lit(0))["value"])
+
+
 def report_records(fixed: DataFrame, calendar: DataFrame) -> DataFrame:
     """The records of both profiles."""
     return profile_records(fixed, "fixed").unionByName(profile_records(calendar, "calendar"))
@@ -88,11 +100,12 @@ def send(records: DataFrame, bootstrap_servers: str) -> None:
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
                streaming: bool = True) -> DataFrame:
-    """Subscribe from the earliest offset, reading committed records only."""
+    """Subscribe from the earliest offset, reading committed records only, with their headers."""
     reader = spark.readStream if streaming else spark.read
     return (reader.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
             .option("kafka.isolation.level", "read_committed")
+            .option("includeHeaders", "true")
             .load())

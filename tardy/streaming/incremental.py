@@ -43,6 +43,7 @@ EMITTED = ("window_label string, means map<string,double>, am array<string>, pm
            "ranking array<struct<company:string,score:double>>, line string, period_key string, "
            "report string, batch_id long")
 PROGRESS = "source string, latest long"
+LATE_LINES = "profile string, report string, file_name string, line_no int, window_label string, late_ms long"
 # Windows of zones other than UTC start at whole quarters of an hour.
 ZONE_BUCKET_MICROS = 15 * 60 * 1_000_000
 OFFSETS_PER_BLOCK = 1 << 16
@@ -84,7 +85,8 @@ def in_steps(lines: DataFrame) -> DataFrame:
         return lines.select(F.col("partition").cast("string").alias("source"),
                             F.floor(F.col("offset") / OFFSETS_PER_BLOCK).alias("block"),
                             F.col("offset").alias("place"), "line")
-    return lines.select(F.lit("feed").alias("source"), F.struct("arrived", "file_name").alias("block"), "line")
+    return lines.select(F.lit("feed").alias("source"), F.struct("arrived", "file_name").alias("block"), "line",
+                        *[c for c in lines.columns if c == "line_no"])
 
 
 def with_level(incidents: DataFrame, before: DataFrame, bucket: int) -> DataFrame:
@@ -101,6 +103,51 @@ def with_level(incidents: DataFrame, before: DataFrame, bucket: int) -> DataFram
     return rows.withColumn("seen", seen).withColumn("level", F.col("seen") - F.pmod("seen", F.lit(bucket)))
 
 
+def late_lines(incidents: DataFrame, reports: list[IncrementalReport]) -> DataFrame:
+    """Numbered incidents of feed files (:func:`with_level`) that each report drops as too late.
+
+    ``late_ms`` is how long after the end of its window the line's step began.
+    """
+    windows = F.array(*[F.struct(
+        F.lit(r.profile).alias("profile"), F.lit(r.name).alias("report"), F.lit(r.family == "reason").alias("any_delay"),
+        F.lit(r.grace * 1_000_000).alias("grace"), r.windowing.span("event_time")["end"].alias("end"),
+        r.windowing.label(r.windowing.span("event_time")["start"]).alias("window_label")) for r in reports])
+    # No window ends before a time that it holds, so most lines need no windows.
+    rows = incidents.where(F.col("seen") > F.unix_micros("event_time")).select(
+        F.col("block.file_name").alias("file_name"), "line_no", "delay_minutes", "seen", F.inline(windows))
+    late = F.col("seen") - F.unix_micros("end")
+    return rows.where((late >= F.col("grace")) & (F.col("any_delay") | F.col("delay_minutes").isNotNull())).select(
+        "profile", "report", "file_name", "line_no", "window_label", F.floor(late / 1000).alias("late_ms"))
+
+
+def stored(df: DataFrame, root: str, name: str, batch_id: int, *parts: str) -> DataFrame:
+    """Write a table of this micro-batch and read it back."""
+    df.write.mode("overwrite").partitionBy(*parts).parquet(_slot(root, name, batch_id))
+    return df.sparkSession.read.schema(df.schema).parquet(_slot(root, name, batch_id))
+
+
+def earlier(spark: SparkSession, schema, root: str, name: str, batch_id: int) -> DataFrame:
+    """What the micro-batch before this one has stored."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_slot(root, name, batch_id - 1))
+
+
+def take_in(batch: DataFrame, root: str, batch_id: int, zone: str = "UTC") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the incidents of a micro-batch of :func:`in_steps`.
+
+    Returns them, and the greatest event time of each source before and after the micro-batch.
+    """
+    decoded = decode_lines(batch, zone, keep=tuple(c for c in batch.columns if c != "line"))
+    # What is stored has a short plan, which Spark analyses anew for every report.
+    incidents = stored(with_delay_minutes(decoded.where(F.col("event_time").isNotNull())).drop(
+        "n_fields", "delay_text"), root, "incidents", batch_id)
+    before = earlier(batch.sparkSession, PROGRESS, root, "progress", batch_id)
+    own = incidents.groupBy("source").agg(F.max(F.unix_micros("event_time")).alias("latest"))
+    after = before.unionByName(own).groupBy("source").agg(F.max("latest").alias("latest"))
+    return incidents, before, stored(after, root, "progress", batch_id)
+
+
 def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], root: str, checkpoint: str,
                     zone: str = "UTC", stop_after_batches: int | None = None, partitions: int = 1,
                     publish: Callable[[DataFrame, int], None] | None = None):
@@ -116,34 +163,19 @@ def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], roo
     # Reading finds a table even before the first window has closed.
     spark.createDataFrame([], EMITTED).write.mode("ignore").partitionBy("report", "batch_id").parquet(_out(root))
 
-    def stored(df: DataFrame, name: str, batch_id: int, *parts: str) -> DataFrame:
-        df.write.mode("overwrite").partitionBy(*parts).parquet(_slot(root, name, batch_id))
-        return spark.read.schema(df.schema).parquet(_slot(root, name, batch_id))
-
-    def earlier(schema, name: str, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(_slot(root, name, batch_id - 1))
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_lines(batch, zone, keep=tuple(c for c in batch.columns if c != "line"))
-        # What is stored has a short plan, which Spark analyses anew for every report.
-        incidents = stored(with_delay_minutes(decoded.where(F.col("event_time").isNotNull())).drop(
-            "n_fields", "delay_text"), "incidents", batch_id)
-        before = earlier(PROGRESS, "progress", batch_id)
-        own = incidents.groupBy("source").agg(F.max(F.unix_micros("event_time")).alias("latest"))
-        passed = [r.latest for r in stored(before.unionByName(own).groupBy("source").agg(
-            F.max("latest").alias("latest")), "progress", batch_id).collect()]  # a row per partition
+        incidents, before, after = take_in(batch, root, batch_id, zone)
+        passed = [r.latest for r in after.collect()]  # a row per partition
 
         buckets = bucket_partials(with_level(incidents, before, bucket), zone, ("level",), bucket)
         fresh = counted(buckets, list(reports.values()))
         fresh = fresh.withColumn("score", F.col("score").cast(f"decimal(38,{fresh.schema['score'].dataType.scale})"))
         keys = ["report", "window", "closes", "k1", "k2"]
         closed = F.col("closes") <= (min(passed) if passed and len(passed) >= partitions else None)
-        still_open = earlier(fresh.schema.add("closed", "boolean"), "state", batch_id).where("not closed").drop("closed")
+        still_open = earlier(spark, fresh.schema.add("closed", "boolean"), root, "state", batch_id).where("not closed").drop("closed")
         state = stored(still_open.unionByName(fresh).groupBy(*keys).agg(
             *[F.sum(c).alias(c) for c in ("n", "total_minutes", "score")]).withColumn(
-            "closed", F.coalesce(closed, F.lit(False))), "state", batch_id, "closed").where("closed")
+            "closed", F.coalesce(closed, F.lit(False))), root, "state", batch_id, "closed").where("closed")
 
         names = {r.report for r in state.select("report").distinct().collect()}
         if names:
