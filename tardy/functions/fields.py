@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A ';' followed by an even number of '"' up to the end of the line, i.e. a
-# separator that is not inside a quoted value.  Possessive quantifiers keep
-# the look-ahead linear in the rest of the line.
-SEPARATOR_OUTSIDE_QUOTES = ';(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
-
 # Zero-based field positions of the feed.
 REASON = 5
 EVENT_TIME = 7
@@ -19,21 +14,28 @@ DELAY = 11
 
 
 def split_fields_col(line: Column | str, sep: str = ";") -> Column:
-    """Cut a line at every separator outside double quotes.
+    """Cut a line at every separator (one character) outside double quotes.
 
-    Quotes stay in the values, empty fields are kept at either end, and a blank
-    line gives a single empty field.  Lines without any quote take the plain
-    (literal) split, which avoids the look-ahead scan.
+    Quotes pair up from the end of the line, so a stray one is the first.  Quotes stay in
+    the values, empty fields are kept at either end, and a blank line gives a single empty field.
     """
     line = F.col(line) if isinstance(line, str) else line
-    if sep == ";":
-        quoted = F.split(line, SEPARATOR_OUTSIDE_QUOTES, -1)
-    else:
-        quoted = F.split(line, sep + '(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)', -1)
-    plain = F.split(line, _literal(sep), -1)
-    return (F.when(line == "", F.array(F.lit("")))
-            .when(F.instr(line, '"') == 0, plain)
-            .otherwise(quoted))
+    return F.when(F.instr(line, '"') == 0, F.split(line, _literal(sep), -1)).otherwise(_quoted_fields(line, sep))
+
+
+def _quoted_fields(line: Column, sep: str) -> Column:
+    """Fields of a line with quotes, taken one after the other in a single pass.
+
+    Every field follows a separator, once the line has one in front, and is made of quoted
+    stretches and of characters that are neither quotes nor separators.  With an odd
+    number of quotes, the first field also holds all up to the first quote.
+    """
+    cut = _literal(sep)
+    stretches = f'(?:[^"{cut}]++|"[^"]*+")*+'
+    even = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f"{cut}({stretches})"), F.lit(1))
+    odd = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f'{cut}((?:(?<=\\A{cut})[^"]*+")?+{stretches})'), F.lit(1))
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return F.when(quotes % 2 == 0, even).otherwise(odd)
 
 
 def field(fields: Column | str, position: int) -> Column:

@@ -1,6 +1,7 @@
 """Field splitting, strict event-time parsing and decoding."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -21,6 +22,27 @@ def test_split_keeps_quotes_and_empty_fields(spark):
     assert got == dict(cases)
 
 
+def test_split_cuts_where_an_even_number_of_quotes_follows(spark):
+    draw = random.Random(5)
+    lines = ["".join(draw.choice('";;ab\n\r𝒳') for _ in range(draw.randrange(14))) for _ in range(3000)]
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select("line", split_fields_col("line").alias("f"))
+    for row in got.collect():
+        fields = [""]
+        for i, char in enumerate(row.line):
+            if char == ";" and row.line.count('"', i) % 2 == 0:
+                fields.append("")
+            else:
+                fields[-1] += char
+        assert row.f == fields, row.line
+
+
+def test_a_line_of_many_quoted_fields_is_split_in_one_pass(spark):
+    # 400,000 separators: a scan of the rest of the line at each would take hours.
+    line = F.repeat(F.lit('"a;b";'), 400_000)
+    fields = spark.range(1).select(split_fields_col(F.concat(line, F.substring("id", 2, 1))).alias("f"))
+    assert fields.select(F.size("f"), F.get("f", F.lit(399_999))).first() == (400_001, '"a;b"')
+
+
 def test_event_time_is_strict(spark):
     cases = [("2015-09-01T06:12:00.000", dt.datetime(2015, 9, 1, 6, 12)),
              ("2016-02-29T23:59:59.999", dt.datetime(2016, 2, 29, 23, 59, 59, 999000)),
