@@ -8,14 +8,16 @@ feed files in order of arrival, or the records of a topic partition in order of
 1. decode the lines and find, for each, the greatest event time of all earlier steps;
 2. add them up once into the short time buckets that all reports share, apart for
    each bucket that the greatest earlier time fell in;
-3. roll the buckets up to the windows of each report, without late ones, and add them
-   to the windows that are still open;
-4. emit the windows that closed, once, and keep the others.
-
-All that a batch stores alternates between two folders: a batch reads what the one before it
-wrote and replaces what is older, so a replayed batch starts from the same state.  It
-also rewrites its own output.  A restart therefore neither loses nor repeats a window.
-The state has one row per open window and key, however long the stream runs.
+3. roll the buckets up to the windows of each report, without late ones, and store these changes;
+4. emit the windows that closed, once, from the changes of all micro-batches.
+
+A batch stores a row per window and key that it touches, however many others are open.  Every
+``BATCHES_PER_MERGE``-th batch also adds up what is left of the open windows, so that the later ones
+read few folders and the state doesn't grow with the length of the stream.
+
+The folders are used in turn: a batch replaces only what no batch reads any more, so a replayed
+batch starts from the same state.  It also rewrites its own output.  A restart therefore neither
+loses nor repeats a window.
 """
 
 from __future__ import annotations
@@ -47,6 +49,9 @@ LATE_LINES = "profile string, report string, file_name string, line_no int, wind
 # Windows of zones other than UTC start at whole quarters of an hour.
 ZONE_BUCKET_MICROS = 15 * 60 * 1_000_000
 OFFSETS_PER_BLOCK = 1 << 16
+# A stream has to keep the number that it started with.
+BATCHES_PER_MERGE = 16
+SUMS = ("n", "total_minutes", "score")
 
 
 def grace_seconds(name: str, profile: str) -> int:
@@ -120,10 +125,10 @@ def late_lines(incidents: DataFrame, reports: list[IncrementalReport]) -> DataFr
         "profile", "report", "file_name", "line_no", "window_label", F.floor(late / 1000).alias("late_ms"))
 
 
-def stored(df: DataFrame, root: str, name: str, batch_id: int, *parts: str) -> DataFrame:
-    """Write a table of this micro-batch and read it back."""
-    df.write.mode("overwrite").partitionBy(*parts).parquet(_slot(root, name, batch_id))
-    return df.sparkSession.read.schema(df.schema).parquet(_slot(root, name, batch_id))
+def stored(df: DataFrame, root: str, name: str, batch_id: int, slots: int = 2) -> DataFrame:
+    """Write a table of this micro-batch, in the place of that ``slots`` batches ago, and read it back."""
+    df.write.mode("overwrite").parquet(_slot(root, name, batch_id, slots))
+    return df.sparkSession.read.schema(df.schema).parquet(_slot(root, name, batch_id, slots))
 
 
 def earlier(spark: SparkSession, schema, root: str, name: str, batch_id: int) -> DataFrame:
@@ -148,6 +153,33 @@ def take_in(batch: DataFrame, root: str, batch_id: int, zone: str = "UTC") -> tu
     return incidents, before, stored(after, root, "progress", batch_id)
 
 
+def passed_by_all(progress: DataFrame, partitions: int) -> int | None:
+    """The time up to which windows are closed: the least of the partitions' greatest event times,
+    or null until each partition has one."""
+    times = [r.latest for r in progress.collect()]  # a row per partition
+    return min(times) if times and len(times) >= partitions else None
+
+
+def with_changes(fresh: DataFrame, root: str, batch_id: int, closed_before: int | None) -> DataFrame:
+    """Store the window sums that a micro-batch adds, and return those of all windows not emitted yet.
+
+    A window may have several rows, one for each micro-batch since the last merge.
+    """
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("report", "window", "closes", "k1", "k2").agg(*[F.sum(c).alias(c) for c in SUMS])
+
+    slots, own = 2 * BATCHES_PER_MERGE, summed(fresh)
+    since = range(max(batch_id - 1, 0) // BATCHES_PER_MERGE * BATCHES_PER_MERGE, batch_id)
+    if not since:
+        return stored(own, root, "state", batch_id, slots)
+    kept = fresh.sparkSession.read.schema(own.schema).parquet(*[_slot(root, "state", b, slots) for b in since])
+    if closed_before is not None:
+        kept = kept.where(F.col("closes") > closed_before)
+    if batch_id % BATCHES_PER_MERGE == 0:
+        return stored(summed(kept.unionByName(fresh)), root, "state", batch_id, slots)
+    return stored(own, root, "state", batch_id, slots).unionByName(kept)
+
+
 def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], root: str, checkpoint: str,
                     zone: str = "UTC", stop_after_batches: int | None = None, partitions: int = 1,
                     publish: Callable[[DataFrame, int], None] | None = None):
@@ -165,21 +197,16 @@ def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], roo
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         incidents, before, after = take_in(batch, root, batch_id, zone)
-        passed = [r.latest for r in after.collect()]  # a row per partition
-
+        closed = passed_by_all(after, partitions)
         buckets = bucket_partials(with_level(incidents, before, bucket), zone, ("level",), bucket)
         fresh = counted(buckets, list(reports.values()))
         fresh = fresh.withColumn("score", F.col("score").cast(f"decimal(38,{fresh.schema['score'].dataType.scale})"))
-        keys = ["report", "window", "closes", "k1", "k2"]
-        closed = F.col("closes") <= (min(passed) if passed and len(passed) >= partitions else None)
-        still_open = earlier(spark, fresh.schema.add("closed", "boolean"), root, "state", batch_id).where("not closed").drop("closed")
-        state = stored(still_open.unionByName(fresh).groupBy(*keys).agg(
-            *[F.sum(c).alias(c) for c in ("n", "total_minutes", "score")]).withColumn(
-            "closed", F.coalesce(closed, F.lit(False))), root, "state", batch_id, "closed").where("closed")
-
-        names = {r.report for r in state.select("report").distinct().collect()}
+        due = with_changes(fresh, root, batch_id, passed_by_all(before, partitions)).where(F.col("closes") <= F.lit(closed))
+
+        names = {r.report for r in due.select("report").distinct().collect()}
         if names:
-            (publish or emit)(format_windows(state, [r for r in reports.values() if r.name in names]), batch_id)
+            sums = due.groupBy("report", "window", "k1", "k2").agg(*[F.sum(c).alias(c) for c in SUMS])
+            (publish or emit)(format_windows(sums, [r for r in reports.values() if r.name in names]), batch_id)
 
     def emit(rows: DataFrame, batch_id: int) -> None:
         (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -196,8 +223,8 @@ def _out(root: str) -> str:
     return os.path.join(root, "out")
 
 
-def _slot(root: str, name: str, batch_id: int) -> str:
-    return os.path.join(root, name, f"slot={batch_id % 2}")
+def _slot(root: str, name: str, batch_id: int, slots: int = 2) -> str:
+    return os.path.join(root, name, f"slot={batch_id % slots}")
 
 
 def drain(query, stop_after_batches: int | None = None) -> None:

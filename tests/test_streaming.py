@@ -14,6 +14,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from tardy.operators.decode import decode_incidents, with_delay_minutes
 from tardy.plans import reports as R
 from tardy.sources.feed import stream_feed_files
+from tardy.streaming import incremental
 from tardy.streaming.incremental import IncrementalReport, read_emitted, run_incremental
 from tardy.streaming.jobs import run_report_stream
 
@@ -90,6 +91,27 @@ def test_closed_windows_equal_batch(spark):
     assert sorted(r.line for r in out.collect()) == closed
 
 
+def test_windows_stay_whole_when_their_changes_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "BATCHES_PER_MERGE", 3)
+    steps = _daily_steps()
+    root = write_feed(steps)
+    out_dir, checkpoint = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ck-")
+    for stop in (4, None):
+        out = run_report_stream(spark, root, "query1_weekly", out_dir, checkpoint, stop_after_batches=stop)
+    lines = spark.createDataFrame([("s", 0, feed_line(*r)) for rows in steps for r in rows],
+                                  "file_name string, line_no int, line string")
+    batch = R.area_delay_report(with_delay_minutes(decode_incidents(lines)), "week")
+    assert sorted(r.line for r in out.collect()) == sorted(r.line for r in batch.collect())[:-1] != []
+
+
+def test_a_batch_stores_only_the_windows_that_it_touches(spark):
+    many = [("2024-01-01T10:00:00.000", "Other", f"area {i}", "c", "10") for i in range(50)]
+    _, out, _ = run(spark, write_feed([many, [("2024-01-02T10:00:00.000", "Other", "area 7", "c", "20")]]),
+                    "query1_monthly", "fixed")
+    sizes = [spark.read.parquet(os.path.join(out, "state", f"slot={batch}")).count() for batch in (0, 1)]
+    assert sizes == [50, 1]
+
+
 def test_restart_delivers_each_window_once(spark):
     root = write_feed(_daily_steps())
     out_dir, checkpoint = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ck-")
