@@ -35,8 +35,9 @@ def _file_name(root: str) -> Column:
     """Name of the file being read, without the root and as it is on disk."""
     path = re.sub(SCHEME, "", root)
     base = (path if root != path or path.startswith("/") else os.path.abspath(path)).rstrip("/") + "/"
-    # Decoding turns a plus sign into a space, so it is encoded first.
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    # Every line has its path, most of which need no decoding.  It turns a plus sign into a space, so that is encoded first.
+    encoded = F.col("_metadata.file_path")
+    decoded = F.when(F.contains(encoded, F.lit("%")), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
     found = F.regexp_replace(decoded, SCHEME, "")
     return F.when(F.startswith(found, F.lit(base)), F.substring(found, len(base) + 1, 1 << 30)).otherwise(
         F.substring_index(found, "/", -1))
@@ -78,7 +79,8 @@ def with_line_numbers(parts: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = parts.groupBy("file_name", "part").agg(F.min("row").alias("first"), F.count("*").alias("n")).select(
         "file_name", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
-    return parts.join(counts, ["file_name", "part"]).withColumn(
+    # A row per part of a file is little to send to every task; the lines then stay where they were read.
+    return parts.join(F.broadcast(counts), ["file_name", "part"]).withColumn(
         "line_no", (F.col("row") + F.col("shift")).cast("int")).drop("part", "row", "shift")
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from feed_rows import feed_line
 from tardy.plans.tables import upsert_loads
-from tardy.sources.feed import read_feed_files, read_ranges, skipped_files
+from tardy.sources.feed import read_feed_files, read_ranges, skipped_files, with_line_numbers
 from tardy.sources.json_codec import decode_incidents
 from tardy.sources.report_files import save_report_lines
 from tardy.streaming.jobs import run_all_reports_stream
@@ -103,3 +103,11 @@ def test_latest_revision_of_each_incident(spark):
     got = latest_revisions(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
     assert {(r.incident_id, r.file_name, r.line_no, r.delay_minutes) for r in got.collect()} == {
         ("7", "b", 1, None), ("", "b", 2, 5.0), ("", "b", 3, 5.0)}
+
+
+def test_lines_are_numbered_where_they_were_read(spark):
+    parts = spark.createDataFrame([("a.csv", 9, 7, "z"), ("a.csv", 0, 3, "x"), ("a.csv", 0, 4, "y")],
+                                  "file_name string, part long, row long, line string")
+    numbered = with_line_numbers(parts)
+    assert sorted((r.line_no, r.line) for r in numbered.collect()) == [(1, "x"), (2, "y"), (3, "z")]
+    assert "SortMergeJoin" not in numbered._jdf.queryExecution().sparkPlan().toString()
