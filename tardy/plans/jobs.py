@@ -285,19 +285,29 @@ def company_ranking_weekly_sunday(spark, data_dir, output=None):
 
 # ---------------------------------------------------------------- whole runs
 
-def all_reports_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feed_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-hour partials of all report families, from which the reports of both profiles are rolled up."""
+    return T.store_bucket_partials(feed_lines(spark, data_dir), fresh_dir(spark, "partials"))
+
+
+def all_reports_batch(spark: SparkSession, data_dir: str, output: str | None = None,
+                      partials: DataFrame | None = None) -> DataFrame:
     """Fixed profile: decode the feed once into four-hour partials of all
     report families, roll the seven reports up from them and store each
-    report's lines in its own folder."""
-    partials = T.store_bucket_partials(feed_lines(spark, data_dir), fresh_dir(spark, "partials"))
+    report's lines in its own folder.
+
+    ``partials`` (:func:`feed_partials`) saves decoding for jobs that need both profiles."""
+    partials = partials or feed_partials(spark, data_dir)
     reports = R.all_reports_from_partials(partials, "fixed")
     with new_output(spark, "reports-fixed", output) as folder:
         return save_report_lines(reports, folder)
 
 
-def all_reports_batch_calendar(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Calendar profile (UTC, ISO weeks), each line with its period key."""
-    partials = T.store_bucket_partials(feed_lines(spark, data_dir), fresh_dir(spark, "partials"))
+def all_reports_batch_calendar(spark: SparkSession, data_dir: str, output: str | None = None,
+                               partials: DataFrame | None = None) -> DataFrame:
+    """Calendar profile (UTC, ISO weeks), each line with its period key; ``partials`` as in
+    :func:`all_reports_batch`."""
+    partials = partials or feed_partials(spark, data_dir)
     reports = R.all_reports_from_partials(partials, "calendar", with_period_key=True)
     with new_output(spark, "reports-calendar", output) as folder:
         return save_reports_by_name(reports, folder)
