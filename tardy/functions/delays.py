@@ -38,11 +38,16 @@ def clean_delay_col(text: Column | str) -> Column:
     return c
 
 
-def _fold_part(acc: Column, part: Column) -> Column:
-    """Read one part of a range, right to left, carrying the hours flag."""
-    minute_run = F.regexp_extract(part, "([0-9]+)m", 1)
-    hour_run = F.regexp_extract(part, "([0-9]+)h", 1)
-    trailing_run = F.regexp_extract(part, "([0-9]+)\\z", 1)
+def _digit_runs(part: Column) -> Column:
+    """The digit runs of one part that may be minutes or hours, empty if there is none."""
+    return F.struct(F.regexp_extract(part, "([0-9]+)m", 1).alias("minutes"),
+                    F.regexp_extract(part, "([0-9]+)h", 1).alias("hours"),
+                    F.regexp_extract(part, "([0-9]+)\\z", 1).alias("trailing"))
+
+
+def _fold_part(acc: Column, runs: Column) -> Column:
+    """Read the runs of one part of a range, right to left, carrying the hours flag."""
+    minute_run, hour_run, trailing_run = runs["minutes"], runs["hours"], runs["trailing"]
     hours_first = acc["hours_first"]
     has_minutes = minute_run != ""
     has_hours = hour_run != ""
@@ -76,11 +81,12 @@ def delay_minutes_col(clean: Column | str) -> Column:
     beyond 64 bits rejects the whole text.
     """
     c = F.col(clean) if isinstance(clean, str) else clean
-    parts = F.reverse(F.split(c, "[-/]", -1))
+    # The fold uses each run many times, so they are looked up before it.
+    runs = F.transform(F.reverse(F.split(c, "[-/]", -1)), _digit_runs)
     start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n"),
                      F.lit(False).alias("hours_first"), F.lit(False).alias("overflow"))
     return F.aggregate(
-        parts, start, _fold_part,
+        runs, start, _fold_part,
         lambda acc: F.when((acc["n"] > 0) & ~acc["overflow"], acc["total"] / acc["n"]))
 
 

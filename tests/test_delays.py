@@ -44,3 +44,8 @@ def test_clean(spark):
 def test_null_text_gives_null(spark):
     df = spark.createDataFrame([(None,)], "t string")
     assert df.select(normalize_delay_col("t").alias("m")).first().m is None
+
+
+def test_each_digit_run_is_looked_up_once(spark):
+    plan = spark.createDataFrame([("1h30-2h",)], "t string").select(normalize_delay_col("t").alias("m"))._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("regexp_extract(") == 3
