@@ -101,7 +101,8 @@ def with_level(incidents: DataFrame, before: DataFrame, bucket: int) -> DataFram
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = incidents.groupBy("source", "block").agg(F.max(at).alias("own")).join(before, "source", "left").select(
         "source", "block", F.greatest("latest", F.max("own").over(earlier)).alias("seen"))
-    rows, seen = incidents.join(blocks, ["source", "block"]), F.col("seen")
+    # Blocks are few, while one of them may hold most of the incidents.
+    rows, seen = incidents.join(F.broadcast(blocks), ["source", "block"]), F.col("seen")
     if "place" in incidents.columns:
         seen = F.greatest(seen, F.max(at).over(Window.partitionBy("source", "block").orderBy("place").rangeBetween(
             Window.unboundedPreceding, -1)))

@@ -168,3 +168,15 @@ def test_a_batch_that_fails_halfway_is_replayed(spark, monkeypatch, failing):
         resume()
     emitted = resume().collect()
     assert sorted(r.line for r in emitted) == sorted(r.line for r in whole.collect()) and len(emitted) == 3
+
+
+def test_incidents_of_a_large_file_stay_apart_when_steps_are_compared(spark):
+    rows = spark.createDataFrame([("feed", 1, 5), ("feed", 2, 3), ("feed", 2, 9)], "source string, block int, at int")
+    incidents = rows.selectExpr("source", "block", "timestamp_micros(at) as event_time")
+    before = spark.createDataFrame([("feed", 4)], incremental.PROGRESS)
+    levels = incremental.with_level(incidents, before, 1)
+    assert sorted((r.block, r.level) for r in levels.collect()) == [(1, 4), (2, 5), (2, 5)]
+    # A join that sorts would bring all incidents of a file into one task.
+    plan = levels._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin [source" in plan and not any(
+        "SortMergeJoin" in line and "block" in line for line in plan.splitlines())
