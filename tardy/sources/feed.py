stream_late_lines: name feed files right when their folder has repeated slashes

Symptom: the stream stopped with an overflow of a line number when the work folder was given as file:///..., whose path then begins with three slashes.
Evidence: the folder was not recognised at the start of a file's path, so files of different subfolders had the same name and were numbered as one.
Fix: repeated slashes of the folder are joined, as file systems do, before file names are taken relative to it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1200 -> 1141 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 3.98 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5670 -> 5525 s, shuffle 7.68 -> 7.68 GB, spill 0.00 -> 0.00 GB, read 41.75 -> 23.95 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1172 -> 1122 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 3.98 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -34,7 +34,8 @@ def read_feed_table(spark: SparkSession, path: str, tasks: int | None = None) ->
 def _file_name(root: str) -> Column:
     """Name of the file being read, without the root and as it is on disk."""
     path = re.sub(SCHEME, "", root)
-    base = (path if root != path or path.startswith("/") else os.path.abspath(path)).rstrip("/") + "/"
+    base = path if root != path or path.startswith("/") else os.path.abspath(path)
+    base = re.sub("/+", "/", base + "/")  # as file systems report it
     # Every line has its path, most of which need no decoding.  It turns a plus sign into a space, so that is encoded first.
     encoded = F.col("_metadata.file_path")
     decoded = F.when(F.contains(encoded, F.lit("%")), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)

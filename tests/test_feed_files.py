@@ -29,6 +29,15 @@ def test_lines_are_numbered_across_the_parts_of_a_file(spark, tmp_path):
     assert {(r.file_name, r.line_no) for r in one} == {("flat", 1), ("flat", 2), ("flat", 3)}
 
 
+def test_repeated_slashes_of_a_root_are_no_part_of_file_names(spark, tmp_path):
+    for week in ("1", "2"):
+        (tmp_path / "feed" / week).mkdir(parents=True)
+        (tmp_path / "feed" / week / "a.csv").write_text("x\ny\n")
+    for root in (f"//{tmp_path}/feed", f"{tmp_path}//feed//"):
+        assert sorted((r.file_name, r.line_no) for r in read_feed_files(spark, root).collect()) == [
+            ("1/a.csv", 1), ("1/a.csv", 2), ("2/a.csv", 1), ("2/a.csv", 2)]
+
+
 @pytest.mark.parametrize("range_bytes", [1, 7, 1000])
 def test_files_that_spark_skips_are_read_in_ranges(spark, tmp_path, range_bytes):
     long = ["", "é\r", *[f"line {n}" * (n % 4) for n in range(60)], "last"]
