@@ -27,7 +27,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardy.operators.decode import decode_lines, with_delay_minutes
@@ -94,12 +94,15 @@ def in_steps(lines: DataFrame) -> DataFrame:
                         *[c for c in lines.columns if c == "line_no"])
 
 
-def with_level(incidents: DataFrame, before: DataFrame, bucket: int) -> DataFrame:
+def with_level(incidents: DataFrame, before: DataFrame, bucket: int, blocks: DataFrame | None = None) -> DataFrame:
     """Add ``level``, the start of the time bucket (microseconds) that holds the greatest
-    event time of all earlier steps; ``before`` has that of earlier micro-batches."""
+    event time of all earlier steps; ``before`` has that of earlier micro-batches.
+
+    ``blocks`` (:func:`take_in`) saves another read of the incidents."""
     at = F.unix_micros("event_time")
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = incidents.groupBy("source", "block").agg(F.max(at).alias("own")).join(before, "source", "left").select(
+    own = latest_of(incidents, at, "block") if blocks is None else latest_of(blocks, "latest", "block")
+    blocks = own.withColumnRenamed("latest", "own").join(before, "source", "left").select(
         "source", "block", F.greatest("latest", F.max("own").over(earlier)).alias("seen"))
     # Blocks are few, while one of them may hold most of the incidents.
     rows, seen = incidents.join(F.broadcast(blocks), ["source", "block"]), F.col("seen")
@@ -109,6 +112,11 @@ def with_level(incidents: DataFrame, before: DataFrame, bucket: int) -> DataFram
     return rows.withColumn("seen", seen).withColumn("level", F.col("seen") - F.pmod("seen", F.lit(bucket)))
 
 
+def latest_of(rows: DataFrame, at: Column | str, *keys: str) -> DataFrame:
+    """The greatest time ``at`` (``latest``) of each source, or of further ``keys`` in it."""
+    return rows.groupBy("source", *keys).agg(F.max(at).alias("latest"))
+
+
 def late_lines(incidents: DataFrame, reports: list[IncrementalReport]) -> DataFrame:
     """Numbered incidents of feed files (:func:`with_level`) that each report drops as too late.
 
@@ -139,19 +147,21 @@ def earlier(spark: SparkSession, schema, root: str, name: str, batch_id: int) ->
     return spark.read.schema(schema).parquet(_slot(root, name, batch_id - 1))
 
 
-def take_in(batch: DataFrame, root: str, batch_id: int, zone: str = "UTC") -> tuple[DataFrame, DataFrame, DataFrame]:
+def take_in(batch: DataFrame, root: str, batch_id: int, zone: str = "UTC") -> tuple[DataFrame, ...]:
     """Store the incidents of a micro-batch of :func:`in_steps`.
 
-    Returns them, and the greatest event time of each source before and after the micro-batch.
+    Returns them, the greatest event time of each of their blocks, and that of each source before
+    and after the micro-batch.
     """
     decoded = decode_lines(batch, zone, keep=tuple(c for c in batch.columns if c != "line"))
     # What is stored has a short plan, which Spark analyses anew for every report.
     incidents = stored(with_delay_minutes(decoded.where(F.col("event_time").isNotNull())).drop(
         "n_fields", "delay_text"), root, "incidents", batch_id)
-    before = earlier(batch.sparkSession, PROGRESS, root, "progress", batch_id)
-    own = incidents.groupBy("source").agg(F.max(F.unix_micros("event_time")).alias("latest"))
-    after = before.unionByName(own).groupBy("source").agg(F.max("latest").alias("latest"))
-    return incidents, before, stored(after, root, "progress", batch_id)
+    # Progress has a row for each block, and one without a block for what came before.
+    before = latest_of(earlier(batch.sparkSession, PROGRESS, root, "progress", batch_id), "latest")
+    blocks = latest_of(incidents, F.unix_micros("event_time"), "block")
+    progress = stored(blocks.unionByName(before, allowMissingColumns=True), root, "progress", batch_id)
+    return incidents, progress.where(F.col("block").isNotNull()), before, latest_of(progress, "latest")
 
 
 def passed_by_all(progress: DataFrame, partitions: int) -> int | None:
@@ -197,9 +207,9 @@ def run_incremental(lines: DataFrame, reports: dict[str, IncrementalReport], roo
     spark.createDataFrame([], EMITTED).write.mode("ignore").partitionBy("report", "batch_id").parquet(_out(root))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        incidents, before, after = take_in(batch, root, batch_id, zone)
+        incidents, blocks, before, after = take_in(batch, root, batch_id, zone)
         closed = passed_by_all(after, partitions)
-        buckets = bucket_partials(with_level(incidents, before, bucket), zone, ("level",), bucket)
+        buckets = bucket_partials(with_level(incidents, before, bucket, blocks), zone, ("level",), bucket)
         fresh = counted(buckets, list(reports.values()))
         fresh = fresh.withColumn("score", F.col("score").cast(f"decimal(38,{fresh.schema['score'].dataType.scale})"))
         due = with_changes(fresh, root, batch_id, passed_by_all(before, partitions)).where(F.col("closes") <= F.lit(closed))

@@ -175,8 +175,8 @@ def run_late_lines_stream(spark: SparkSession, feed_root: str, root: str, checkp
     reports = reports or [IncrementalReport(name, profile) for profile in ("fixed", "calendar") for name in REPORTS]
 
     def late(batch: DataFrame, batch_id: int) -> DataFrame:
-        incidents, before, _ = take_in(in_steps(number_batch(batch)), root, batch_id)
-        return late_lines(with_level(incidents, before, BUCKET_MICROS), reports)
+        incidents, blocks, before, _ = take_in(in_steps(number_batch(batch)), root, batch_id)
+        return late_lines(with_level(incidents, before, BUCKET_MICROS, blocks), reports)
 
     return run_to_table(stream_feed_files(spark, feed_root, glob, files_per_trigger, parts=True), late,
                         os.path.join(root, "late"), LATE_LINES, checkpoint, stop_after_batches)

@@ -180,3 +180,22 @@ def test_incidents_of_a_large_file_stay_apart_when_steps_are_compared(spark):
     plan = levels._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin [source" in plan and not any(
         "SortMergeJoin" in line and "block" in line for line in plan.splitlines())
+
+
+def test_event_times_of_a_micro_batch_are_compared_in_one_read(spark, tmp_path):
+    def batch(*rows):
+        return spark.createDataFrame([(source, block, block, feed_line(f"2024-01-01T{hour:02d}:00:00.000"))
+                                      for source, block, hour in rows], "source string, block long, place long, line string")
+
+    def hours(rows):
+        return {r.source: r.latest // 3_600_000_000 % 24 for r in rows.collect()}
+
+    *_, after = incremental.take_in(batch(("0", 1, 5), ("1", 1, 7)), str(tmp_path), 0)
+    assert hours(after) == {"0": 5, "1": 7}
+    incidents, blocks, before, after = incremental.take_in(batch(("0", 2, 9), ("0", 3, 8)), str(tmp_path), 1)
+    # A source without new incidents keeps its time.
+    assert hours(before) == {"0": 5, "1": 7} and hours(after) == {"0": 9, "1": 7}
+    levels = incremental.with_level(incidents.drop("place"), before, 3_600_000_000, blocks)
+    assert sorted((r.block, r.level // 3_600_000_000 % 24) for r in levels.collect()) == [(2, 5), (3, 9)]
+    plan = levels._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "delay_minutes#" in line for line in plan.splitlines()) == 1
