stream_late_lines: number lines from the stored table instead of reading the feed twice

Symptom: the stream read each feed file twice, once only to count the lines before each part of a file.
Evidence: over 117,092 lines, two stages scanned the text of all files, and the query read 748,005 rows.
Fix: lines get their place where they are read and are decoded and stored once; the counts come from the pass over that table which also finds the latest event times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1200 -> 1141 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 3.98 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5670 -> 5525 s, shuffle 7.68 -> 7.68 GB, spill 0.00 -> 0.00 GB, read 41.75 -> 23.95 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1172 -> 1122 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 3.98 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -72,13 +72,21 @@ def read_feed_files(spark: SparkSession, root: str, glob: str | None = None) ->
     return with_line_numbers(parts).select("file_name", "line_no", "line")
 
 
-def with_line_numbers(parts: DataFrame) -> DataFrame:
+def part_counts() -> list[Column]:
+    """Of each part of a file: its first row, and how many it has."""
+    return [F.min("row").alias("first"), F.count("*").alias("n")]
+
+
+def with_line_numbers(parts: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Replace ``part`` and ``row`` of lines by ``line_no``, their number in the whole file.
 
-    ``row`` counts up within each ``part`` of a file, from any number.
+    ``row`` counts up within each ``part`` of a file, from any number.  ``counts`` has the
+    :func:`part_counts` of each ``file_name, part``; without it the lines are read once more.
     """
     earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = parts.groupBy("file_name", "part").agg(F.min("row").alias("first"), F.count("*").alias("n")).select(
+    if counts is None:
+        counts = parts.groupBy("file_name", "part").agg(*part_counts())
+    counts = counts.select(
         "file_name", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
     # A row per part of a file is little to send to every task; the lines then stay where they were read.
     return parts.join(F.broadcast(counts), ["file_name", "part"]).withColumn(
@@ -181,6 +189,14 @@ def stream_feed_files(spark: SparkSession, root: str, glob: str | None = None,
         *[F.col("_metadata.file_block_start").alias("part")] * parts, F.col("value").alias("line"))
 
 
-def number_batch(batch: DataFrame) -> DataFrame:
-    """Give the lines of a micro-batch, streamed with ``parts``, their ``line_no``."""
-    return with_line_numbers(batch.withColumn("row", F.monotonically_increasing_id()))
+def with_rows(batch: DataFrame) -> DataFrame:
+    """Count the lines of a micro-batch where they are read (``row``), to number them once they are stored."""
+    return batch.withColumn("row", F.monotonically_increasing_id())
+
+
+def number_batch(batch: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Give the lines of a micro-batch, streamed with ``parts``, their ``line_no``.
+
+    Lines that were stored since bring their ``row`` (:func:`with_rows`); ``counts`` as in :func:`with_line_numbers`.
+    """
+    return with_line_numbers(batch if "row" in batch.columns else with_rows(batch), counts)

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import os
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from tardy.operators.decode import decode_lines, with_delay_minutes
 from tardy.operators.rollup import BUCKET_MICROS, bucket_partials
 from tardy.plans.reports import REPORTS, VALUE_COLUMNS, WindowedReport, format_windows, in_windows
+from tardy.sources.feed import number_batch, part_counts
 
 # Lateness accepted by the calendar profile, per report family and grain.
 CALENDAR_GRACE_SECONDS = {
@@ -91,7 +92,7 @@ def in_steps(lines: DataFrame) -> DataFrame:
                             F.floor(F.col("offset") / OFFSETS_PER_BLOCK).alias("block"),
                             F.col("offset").alias("place"), "line")
     return lines.select(F.lit("feed").alias("source"), F.struct("arrived", "file_name").alias("block"), "line",
-                        *[c for c in lines.columns if c == "line_no"])
+                        *[c for c in ("file_name", "part", "row") if "row" in lines.columns])
 
 
 def with_level(incidents: DataFrame, before: DataFrame, bucket: int, blocks: DataFrame | None = None) -> DataFrame:
@@ -112,9 +113,9 @@ def with_level(incidents: DataFrame, before: DataFrame, bucket: int, blocks: Dat
     return rows.withColumn("seen", seen).withColumn("level", F.col("seen") - F.pmod("seen", F.lit(bucket)))
 
 
-def latest_of(rows: DataFrame, at: Column | str, *keys: str) -> DataFrame:
-    """The greatest time ``at`` (``latest``) of each source, or of further ``keys`` in it."""
-    return rows.groupBy("source", *keys).agg(F.max(at).alias("latest"))
+def latest_of(rows: DataFrame, at: Column | str, *keys: str, also: Iterable[Column] = ()) -> DataFrame:
+    """The greatest time ``at`` (``latest``) of each source, or of further ``keys`` in it, and ``also`` other aggregates."""
+    return rows.groupBy("source", *keys).agg(F.max(at).alias("latest"), *also)
 
 
 def late_lines(incidents: DataFrame, reports: list[IncrementalReport]) -> DataFrame:
@@ -151,17 +152,23 @@ def take_in(batch: DataFrame, root: str, batch_id: int, zone: str = "UTC") -> tu
     """Store the incidents of a micro-batch of :func:`in_steps`.
 
     Returns them, the greatest event time of each of their blocks, and that of each source before
-    and after the micro-batch.
+    and after the micro-batch.  Lines with a ``row`` (:func:`tardy.sources.feed.with_rows`) get their ``line_no``.
     """
     decoded = decode_lines(batch, zone, keep=tuple(c for c in batch.columns if c != "line"))
-    # What is stored has a short plan, which Spark analyses anew for every report.
-    incidents = stored(with_delay_minutes(decoded.where(F.col("event_time").isNotNull())).drop(
+    timed, numbered = F.col("event_time").isNotNull(), "row" in batch.columns
+    # What is stored has a short plan, which Spark analyses anew for every report.  Line numbers also count
+    # the lines without a time.
+    incidents = stored(with_delay_minutes(decoded if numbered else decoded.where(timed)).drop(
         "n_fields", "delay_text"), root, "incidents", batch_id)
     # Progress has a row for each block, and one without a block for what came before.
     before = latest_of(earlier(batch.sparkSession, PROGRESS, root, "progress", batch_id), "latest")
-    blocks = latest_of(incidents, F.unix_micros("event_time"), "block")
+    keys, counts = (("file_name", "part"), part_counts()) if numbered else ((), ())
+    blocks = latest_of(incidents, F.unix_micros("event_time"), "block", *keys, also=counts)
     progress = stored(blocks.unionByName(before, allowMissingColumns=True), root, "progress", batch_id)
-    return incidents, progress.where(F.col("block").isNotNull()), before, latest_of(progress, "latest")
+    blocks = progress.where(F.col("block").isNotNull())
+    if numbered:
+        incidents = number_batch(incidents, blocks).where(timed)
+    return incidents, blocks, before, latest_of(progress, "latest")
 
 
 def passed_by_all(progress: DataFrame, partitions: int) -> int | None:

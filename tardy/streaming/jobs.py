@@ -25,7 +25,7 @@ from tardy.operators.decode import decode_lines, with_delay_minutes
 from tardy.operators.rollup import BUCKET_MICROS
 from tardy.plans.reports import REPORTS
 from tardy.session import ensure_utc
-from tardy.sources.feed import number_batch, stream_feed_files
+from tardy.sources.feed import number_batch, stream_feed_files, with_rows
 from tardy.sources.topics import (CALENDAR_INPUT_TOPIC, FIXED_OUTPUT_PREFIX, header, profile_records, sending_headers,
                                   topic_lines, value_text)
 from tardy.streaming.incremental import (LATE_LINES, IncrementalReport, drain, in_steps, late_lines, read_all_emitted,
@@ -175,7 +175,7 @@ def run_late_lines_stream(spark: SparkSession, feed_root: str, root: str, checkp
     reports = reports or [IncrementalReport(name, profile) for profile in ("fixed", "calendar") for name in REPORTS]
 
     def late(batch: DataFrame, batch_id: int) -> DataFrame:
-        incidents, blocks, before, _ = take_in(in_steps(number_batch(batch)), root, batch_id)
+        incidents, blocks, before, _ = take_in(in_steps(with_rows(batch)), root, batch_id)
         return late_lines(with_level(incidents, before, BUCKET_MICROS, blocks), reports)
 
     return run_to_table(stream_feed_files(spark, feed_root, glob, files_per_trigger, parts=True), late,

@@ -13,7 +13,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from tardy.operators.decode import decode_incidents, with_delay_minutes
 from tardy.plans import reports as R
-from tardy.sources.feed import stream_feed_files
+from tardy.sources.feed import stream_feed_files, with_rows
 from tardy.streaming import incremental
 from tardy.streaming.incremental import IncrementalReport, read_emitted, run_incremental
 from tardy.streaming.jobs import run_report_stream
@@ -199,3 +199,23 @@ def test_event_times_of_a_micro_batch_are_compared_in_one_read(spark, tmp_path):
     assert sorted((r.block, r.level // 3_600_000_000 % 24) for r in levels.collect()) == [(2, 5), (3, 9)]
     plan = levels._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Relation [" in line and "delay_minutes#" in line for line in plan.splitlines()) == 1
+
+
+def test_late_lines_are_numbered_without_reading_the_feed_again(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    # Two parts of a file; lines without a time count too.
+    rows = [("a.csv", 1, 0, HEADER), ("a.csv", 1, 0, feed_line("2024-01-03T10:00:00.000")), ("a.csv", 1, 900, ""),
+            ("a.csv", 1, 900, feed_line("2024-01-03T11:00:00.000")), ("b.csv", 2, 0, feed_line("2024-01-01T10:00:00.000"))]
+    schema = "file_name string, arrived int, part long, line string"
+    lines = spark.createDataFrame(rows, schema).coalesce(1).mapInArrow(read, schema)
+    incidents, blocks, before, _ = incremental.take_in(incremental.in_steps(with_rows(lines)), str(tmp_path), 0)
+    assert sorted((r.file_name, r.line_no) for r in incidents.collect()) == [("a.csv", 2), ("a.csv", 4), ("b.csv", 1)]
+    late = incremental.late_lines(incremental.with_level(incidents, before, 1, blocks), [IncrementalReport("query1_daily")])
+    assert [(r.file_name, r.line_no, r.window_label) for r in late.collect()] == [("b.csv", 1, "2024/01/01")]
+    assert reads.value == len(rows)
