@@ -35,10 +35,10 @@ def ingest_lines(lines: DataFrame, table_path: str, zone: str = "UTC") -> DataFr
 def store_bucket_partials(lines: DataFrame, table_path: str) -> DataFrame:
     """Decode feed lines once (UTC) and store the four-hour partials of all
     report families; return the stored table.  Writing it cuts the lineage, so
-    the seven roll-ups never reach back to the feed."""
-    rows = with_delay_minutes(decode_incidents(lines))
-    bucket_partials(rows).write.mode("overwrite").parquet(table_path)
-    return lines.sparkSession.read.parquet(table_path)
+    the seven roll-ups never reach back to the feed.  Each reads only the folder of its family."""
+    partials = bucket_partials(with_delay_minutes(decode_incidents(lines)))
+    partials.write.mode("overwrite").partitionBy("family").parquet(table_path)
+    return lines.sparkSession.read.schema(partials.schema).parquet(table_path)
 
 
 def ingest_feed(spark: SparkSession, feed_root: str, table_path: str, zone: str = "UTC") -> DataFrame:

@@ -94,3 +94,16 @@ def test_reports_from_four_hour_partials_equal_direct_reports(spark, odd_dir):
         rolled = R.all_reports_from_partials(partials, profile, with_period_key=keyed)
         assert direct.exceptAll(rolled).count() == 0
         assert rolled.exceptAll(direct).count() == 0
+
+
+def test_each_family_of_reports_reads_only_its_own_partials(spark, tmp_path):
+    from tardy.plans import tables as T
+
+    schema = "file_name string, line_no int, line string"
+    lines = spark.createDataFrame([("a", 1, feed_line("2024-01-01T10:00:00.000"))], schema)
+    reports = R.all_reports_from_partials(T.store_bucket_partials(lines, f"{tmp_path}/one"))
+    assert reports.count() == len(R.REPORTS)
+    plan = reports._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(family") == 3
+    none = T.store_bucket_partials(lines.limit(0), f"{tmp_path}/none")
+    assert R.all_reports_from_partials(none).count() == 0
